@@ -212,8 +212,13 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, spec: dict,
     if mode == "append":
         ordered.write.insertInto(name)
     elif mode == "overwrite_partitions":
-        (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .insertInto(name))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            ordered.write.mode("overwrite").insertInto(name)
+        finally:
+            spark.conf.set(key, previous)
     else:
         raise ValueError(f"unknown write mode {mode!r}")
 
