@@ -71,6 +71,15 @@ GROUP BY ProgramName, LineStatus
 """
 
 
+# The same total written directly, as a reference for the routine's result.
+MEMBER_PAID_BETWEEN_SQL = """
+SELECT MemberID, SUM(LinePaid) AS paid FROM claim_lines
+WHERE MemberID = 'MH00000001' AND ServiceBeginDate >= DATE '2024-01-01'
+  AND ServiceBeginDate < DATE '2025-01-01'
+GROUP BY MemberID
+"""
+
+
 def sql_run(spark: SparkSession, folder: str) -> DataFrame:
     """A user's SQL (paid lines and amounts per programme and line status) run
     over the claim tables."""
