@@ -55,3 +55,11 @@ SELECT record_id, claim AS ClaimID, CAST(json_extract(l, '$.seq') AS BIGINT) AS
        json_extract_string(l, '$.modifiers."3"') AS MODIFIER_CD3,
        json_extract_string(l, '$.modifiers."4"') AS MODIFIER_CD4
 FROM docs"""
+
+DAILY_RUNS_SQL = """
+WITH d AS (SELECT DISTINCT Uuid, ID, StartTimeUTC, EndTimeUTC, Source FROM session_log)
+SELECT CAST(timezone('UTC', StartTimeUTC) AS DATE) AS day, COUNT(DISTINCT Uuid) AS runs,
+       COALESCE(SUM(CASE WHEN epoch_us(EndTimeUTC) >= epoch_us(StartTimeUTC)
+                         THEN (epoch_us(EndTimeUTC) - epoch_us(StartTimeUTC)) / 1e6 END), 0)
+         AS seconds
+FROM d GROUP BY 1"""
