@@ -22,21 +22,29 @@ class SqlRunError(RuntimeError):
     """A statement that Spark could not analyse or run."""
 
 
-def register(tables: dict[str, DataFrame]) -> None:
-    """Make DataFrames visible to SQL under their table names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-
-
 def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame] | None = None,
             args: dict | None = None) -> DataFrame:
     """Run SQL text over the given tables; raise ``SqlRunError`` naming the
-    statement if Spark rejects it.  The result stays lazy."""
-    register(tables or {})
+    statement if Spark rejects it.  The result stays lazy.
+
+    The tables are visible to the statement as temporary views only while it
+    is analysed, so they never shadow catalog tables of the same name later.
+    """
+    created = []
     try:
-        return spark.sql(text, args=args)
-    except AnalysisException as exc:
-        raise SqlRunError(f"SQL failed: {exc}\n{text}") from exc
+        for name, df in (tables or {}).items():
+            if spark.catalog.tableExists(name) and name in {
+                    t.name for t in spark.catalog.listTables() if t.isTemporary}:
+                raise SqlRunError(f"a temporary view named {name} already exists")
+            df.createTempView(name)
+            created.append(name)
+        try:
+            return spark.sql(text, args=args)
+        except AnalysisException as exc:
+            raise SqlRunError(f"SQL failed: {exc}\n{text}") from exc
+    finally:
+        for name in created:
+            spark.catalog.dropTempView(name)
 
 
 def run_routine(spark: SparkSession, spec: dict, tables: dict[str, DataFrame] | None = None,
@@ -47,7 +55,6 @@ def run_routine(spark: SparkSession, spec: dict, tables: dict[str, DataFrame] |
     unknown = set(arguments) - set(declared)
     if missing or unknown:
         raise SqlRunError(f"routine arguments: missing {sorted(missing)}, unknown {sorted(unknown)}")
-    register(tables or {})
     names = []
     try:
         for name, arg in declared.items():
@@ -56,7 +63,7 @@ def run_routine(spark: SparkSession, spec: dict, tables: dict[str, DataFrame] |
             names.append(name)
             spark.sql(f"SET VAR `{name}` = CAST(:value AS {dtype})",
                       args={"value": arguments[name]})
-        return run_sql(spark, spec["body"])
+        return run_sql(spark, spec["body"], tables)
     finally:
         for name in names:
             spark.sql(f"DROP TEMPORARY VARIABLE IF EXISTS `{name}`")
