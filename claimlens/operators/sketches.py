@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: two standard deviations stay
-# within 5% (about 95% confidence).  Small sets are counted exactly by the
-# sketch's sparse mode.
-DISTINCT_RSD = 0.02
+# HyperLogLog++ relative standard deviation.  At 1% the 5% bound is five
+# standard deviations away, and small sets (linear counting) stay within a
+# few members; the sketch costs about 16 KB per group and partial buffer.
+DISTINCT_RSD = 0.01
 
 # Rank accuracy of the quantile sketch: error at most n / 10,000, well inside 1% of n.
 QUANTILE_ACCURACY = 10_000
