@@ -8,14 +8,17 @@ DataFrames to a DataFrame; ``claimlens.plans.audit`` chains them.
 Scale notes
 -----------
 * The only wide operation on raw claim lines is the equi-join of subjects and
-  counterparts on eight keys.  Both sides are filtered, projected to the
-  columns the join needs and de-duplicated first, so repeated lines and unused
-  columns never reach the shuffle.  A hot member/provider/day group is split
-  by adaptive skew-join handling; no stage collects a group into one task.
-* Later stages work on pairs, which are far fewer than lines.  Group maxima
-  (greatest counterpart, mirrored pairs) are computed by partial aggregation
-  and joined back, instead of windows, so a large claim or claim pair can be
-  split across tasks.
+  counterparts on their match keys.  Both sides are filtered and projected
+  in the Parquet scan (pushed filters, pruned columns), and the join output
+  is made distinct with map-side partial aggregation, so repeated lines never
+  reach a second shuffle.  A hot member/provider/day group is split by
+  adaptive skew-join handling; no stage collects a group into one task.
+* Later stages work on pairs, which are far fewer than lines.  The pairs are
+  computed once: mirrored pairs and the greatest counterpart are windows over
+  a claim pair and a claim (groups bounded by the size of claims, not by
+  members or providers), so the pairs plan is not duplicated into several
+  branches, and from the counterpart step on the rows stay partitioned by
+  claim for suppression, totals, programmes and one-per-claim.
 * Lists of rule ids and codes are literals folded into the plan; nothing is
   collected to the driver.
 """
@@ -141,10 +144,12 @@ def subject_lines(eligible: DataFrame, rule: AuditRule = DEFAULT_RULE) -> DataFr
 
 
 def audit_subjects(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
-    """Subject lines reduced to the columns the match and the findings use.
+    """Subject lines reduced to the 16 columns the match and the findings use.
 
-    Equivalent to :func:`subject_lines` over :func:`eligible_lines` for pairing,
-    but de-duplicates 16 columns instead of 31 before the join's shuffle.
+    Equivalent to :func:`subject_lines` over :func:`eligible_lines` for pairing.
+    Repeated lines are not removed here: the pairs are made distinct right
+    after the join, where partial aggregation drops repeats before any
+    shuffle, so de-duplicating first would only add a shuffle of every line.
     """
     keep = ["ClaimID", "IClm_Ln", "DischargeStatus", "Line_Amt_Paid", "ProgramName",
             "BillType", "ParNonPar", "Prov_TaxID", "MemberID", "Revenue_Code", "HCPC_CODE",
@@ -152,17 +157,17 @@ def audit_subjects(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE) -> D
     src = dict((name, src) for name, src in ELIGIBLE_PROJECTION)
     return (lines.where(paid_line_filter(rule) & recent_paid_filter(as_of, rule)
                         & not_equal_to_any(rule.excluded_modifier, *MODIFIER_COLUMNS))
-            .select(*[F.col(src[k]).alias(k) for k in keep]).distinct())
+            .select(*[F.col(src[k]).alias(k) for k in keep]))
 
 
 def counterpart_lines(lines: DataFrame, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
     """Paid lines (no date test) whose discharge status allows them as counterparts,
-    projected to what the match needs and de-duplicated."""
+    projected to what the match needs (repeats are dropped after the join)."""
     keep = [src for _, src in MATCH_KEYS] + ["HCPC_CODE", "ClaimID", "DischargeStatus",
                                              "BillType", "ParNonPar"]
     return (lines.where(paid_line_filter(rule)
                         & F.col("DischargeStatus").isin(*rule.counterpart_discharge_statuses))
-            .select(*keep).distinct())
+            .select(*keep))
 
 
 def _bill_type_pairs(rule: AuditRule) -> Column:
@@ -211,22 +216,22 @@ def resolve_mirrors(pairs: DataFrame, mirrors: str = "greater") -> DataFrame:
     """Where claims x and y flag each other within a bucket, keep only the
     direction whose subject claim id is greater.  ``mirrors="keep"`` keeps both.
 
-    Mutual pairs are found by aggregating the distinct claim pairs on their
-    unordered key (partial aggregation, one small row per pair of claims) and
-    anti-joining the losing direction, so no claim pair is gathered in one task.
+    One window over the unordered claim pair finds both directions in a single
+    pass over the pairs.  A window group is the rows of one pair of claims, so
+    its size is bounded by the lines of two claims, not by a member or provider.
     """
+    from pyspark.sql import Window
+
     if mirrors == "keep":
         return pairs
     if mirrors != "greater":
         raise ValueError(f"unknown mirror policy {mirrors!r}")
-    lo = F.least("ClaimID", "refClaim")
-    hi = F.greatest("ClaimID", "refClaim")
-    losing = (pairs.where(F.col("ClaimID") != F.col("refClaim"))
-              .groupBy("Bucket", lo.alias("lo"), hi.alias("hi"))
-              .agg(F.min("ClaimID").alias("first"), F.max("ClaimID").alias("last"))
-              .where(F.col("first") != F.col("last"))
-              .select("Bucket", F.col("lo").alias("ClaimID"), F.col("hi").alias("refClaim")))
-    return pairs.join(losing, ["Bucket", "ClaimID", "refClaim"], "left_anti").select(*pairs.columns)
+    pair = Window.partitionBy("Bucket", F.least("ClaimID", "refClaim"),
+                              F.greatest("ClaimID", "refClaim"))
+    greatest_subject = F.max("ClaimID").over(pair)
+    return (pairs.withColumn("_keep", (F.col("ClaimID") == F.col("refClaim"))
+                             | (F.col("ClaimID") == greatest_subject))
+            .where(F.col("_keep")).drop("_keep"))
 
 
 def merge_scenarios(*resolved: DataFrame) -> DataFrame:
@@ -238,9 +243,16 @@ def merge_scenarios(*resolved: DataFrame) -> DataFrame:
 
 
 def pick_counterpart(pairs: DataFrame) -> DataFrame:
-    """Keep each claim's rows against its greatest counterpart id (all buckets)."""
-    best = pairs.groupBy("ClaimID").agg(F.max("refClaim").alias("refClaim"))
-    return pairs.join(best, ["ClaimID", "refClaim"], "left_semi").select(*PAIR_COLUMNS)
+    """Keep each claim's rows against its greatest counterpart id (all buckets).
+
+    A window per claim leaves the rows partitioned by claim, which the
+    suppression, totals, programme and one-per-claim steps then reuse
+    without another shuffle of the pairs."""
+    from pyspark.sql import Window
+
+    best = F.max("refClaim").over(Window.partitionBy("ClaimID"))
+    return (pairs.withColumn("_best", best).where(F.col("refClaim") == F.col("_best"))
+            .select(*PAIR_COLUMNS))
 
 
 def suppress_prior(pairs: DataFrame, prior: DataFrame, rule: AuditRule = DEFAULT_RULE,
@@ -337,24 +349,21 @@ def review_sheet(findings: DataFrame, lines: DataFrame) -> DataFrame:
     """Set each flagged claim's attributes beside its counterpart's.
 
     ``findings`` are rendered findings before one-per-claim.  Maxima are
-    decomposable, so claim lines are first reduced to one row per (claim,
-    ParNonPar) for the flagged side and one row per claim for the counterpart
-    side; the findings then join these small claim-level rows instead of
-    multiplying by every line of both claims.
+    decomposable, so claim lines are reduced once to one row per (claim,
+    ParNonPar) with partial aggregation, and the counterpart side is a
+    further reduction of that to one row per claim.  The findings then join
+    these claim-level rows instead of multiplying by every line of both
+    claims, and the findings plan is used once.
     """
     attrs = (("ProviderID", "ProviderID"), ("AffiliationID", "AffiliationID"),
              ("DischargeStatus", "DischargeStatus"), ("BillType", "BillType"), ("TOS", "TOS"),
              ("PlaceOfService", "POS"), ("DRG_Num", "DRG_Num"), ("AdmitDate", "AdmitDate"),
              ("DischargeDate", "DischargeDate"))
-    flagged = findings.select("CLAIM").distinct()
-    referenced = findings.select(F.col("ReferenceClaim").alias("CLAIM")).distinct()
-    own = (lines.join(flagged.withColumnRenamed("CLAIM", "ClaimID"), "ClaimID", "left_semi")
-           .groupBy(F.col("ClaimID").alias("CLAIM"), "ParNonPar")
+    own = (lines.groupBy(F.col("ClaimID").alias("CLAIM"), "ParNonPar")
            .agg(*[F.max(src).alias(dst) for src, dst in attrs]))
-    ref = (lines.join(referenced.withColumnRenamed("CLAIM", "ClaimID"), "ClaimID", "left_semi")
-           .groupBy(F.col("ClaimID").alias("ReferenceClaim"))
+    ref = (own.groupBy(F.col("CLAIM").alias("ReferenceClaim"))
            .agg(F.max("ParNonPar").alias("refParNonPar"),
-                *[F.max(src).alias("ref" + dst) for src, dst in attrs]))
+                *[F.max(dst).alias("ref" + dst) for _, dst in attrs]))
     keys = ["CLAIM", "OVPAMT", "LETTERCOMMENT", "INTERNALCOMMENT", "Status", "USERID",
             "VENDORNAME", "ALGOID", "IDDATE", "AdjustmentCOMMENT", "ProgramName", "ParNonPar",
             "Revenue_Code", "refRevenue_Code", "HCPC_CODE", "refHCPC_CODE"]
