@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.plans.audit import AS_OF, find_overpayments
+from claimlens.plans.audit_view import audit_view_sql
+from claimlens.rules import DEFAULT_RULE
+from claimlens.sources.declared import publish_view
 from claimlens.session import new_database, new_work_dir
 from claimlens.sources import declared as D
 from claimlens.sources.delimited import load_extract_lines
@@ -88,24 +91,28 @@ def run_bundle(spark: SparkSession, lines: DataFrame, specs: DataFrame,
                stop_at: Callable[[str], None] | None = None) -> str:
     """Run one bundle end to end and return the export folder.
 
-    ``inputs`` maps the audit's input tables to Parquet paths, registered in
-    the bundle's input database without copying.  The rule is published as a
-    session view named ``view_name`` and evaluated once by the export.
+    ``inputs`` maps the audit's input tables to Parquet paths, registered
+    without copying in the bundle's rules database, where the rule is
+    published as a catalog view named ``view_name`` (created, or its query
+    replaced on a rerun) and evaluated once by the export.  Extracts load into
+    the bundle's own database.
     """
     database = database or new_database(spark, "bundle")
+    rules_db = f"{database}_rules"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {rules_db}")
     for name, path in inputs.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.input_{name} USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {rules_db}.{name} USING parquet "
                   f"LOCATION '{path}'")
     load_extracts(spark, lines, specs, database, stop_at).collect()
     if stop_at:
         stop_at("publish")
-    view = find_overpayments(spark.table(f"{database}.input_claim_lines"),
-                             spark.table(f"{database}.input_prior_findings"),
-                             spark.table(f"{database}.input_excluded_claims"), as_of)
-    view.createOrReplaceTempView(view_name)
+    view = f"{rules_db}.{view_name}"
+    publish_view(spark, view, audit_view_sql(as_of),
+                 labels={"rule": DEFAULT_RULE.rule_id},
+                 description="one explained overpayment finding per claim", database=rules_db)
     if stop_at:
         stop_at("export")
-    return export_csv(spark.table(view_name), export_to, view_name)
+    return export_csv(spark.table(view), export_to, view_name)
 
 
 def _bundle_inputs(spark: SparkSession, folder: str):
