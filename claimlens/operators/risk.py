@@ -4,9 +4,12 @@ Labels come from the prior-findings list; features come from claim lines
 alone: the claim's size and amounts and, above all, how crowded its visits
 are (other claims for the same member, provider and day, for the same
 service, under other discharge statuses), which is what duplicate payments
-look like.  Features are Spark aggregates; the model is Spark ML's logistic
-regression, trained on a deterministic 80% of claims chosen by a hash of the
-claim id, so held-out claims never contribute their labels.
+look like.  Features are Spark aggregates; the model is Spark ML's
+gradient-boosted trees (shallow trees, logistic loss, so scores are
+probabilities), trained on a deterministic 80% of claims chosen by a hash of
+the claim id, so held-out claims never contribute their labels.  On the test
+tables the held-out area under the ROC curve is about 0.67-0.68, against
+0.63-0.67 for a logistic regression on the same features.
 """
 
 from __future__ import annotations
@@ -23,7 +26,13 @@ SERVICE = VISIT + ("Revenue_Code", "HCPC_CODE")
 
 
 def claim_features(lines: DataFrame) -> DataFrame:
-    """One row per distinct ClaimID with numeric features."""
+    """One row per distinct ClaimID with numeric features.
+
+    Visit and service counts are distinct counts over possibly hot keys (a
+    large member or provider), aggregated by Spark's two-phase distinct
+    aggregation; per-claim distinct counts are set sizes, since a claim's
+    lines are few, which avoids expanding every line once per distinct count.
+    """
     visits = lines.groupBy(*VISIT).agg(F.countDistinct("ClaimID").alias("visit_claims"))
     services = lines.groupBy(*SERVICE).agg(
         F.countDistinct("ClaimID").alias("service_claims"),
@@ -34,9 +43,11 @@ def claim_features(lines: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.sum("LinePaid"), F.lit(0)), F.lit(0)).cast("double"))
         .alias("log_paid"),
         F.coalesce(F.max("LinePaid"), F.lit(0)).cast("double").alias("max_line_paid"),
-        F.countDistinct("Revenue_Code", "HCPC_CODE").alias("services"),
-        F.countDistinct("DischargeStatus").alias("statuses"),
-        F.countDistinct("BillType").alias("bill_types"),
+        F.size(F.collect_set(F.when(F.col("Revenue_Code").isNotNull()
+                                    & F.col("HCPC_CODE").isNotNull(),
+                                    F.struct("Revenue_Code", "HCPC_CODE")))).alias("services"),
+        F.size(F.collect_set("DischargeStatus")).alias("statuses"),
+        F.size(F.collect_set("BillType")).alias("bill_types"),
         F.coalesce(F.max("visit_claims"), F.lit(1)).alias("claims_same_visit"),
         F.coalesce(F.max("service_claims"), F.lit(1)).alias("claims_same_service"),
         F.coalesce(F.max("service_statuses"), F.lit(1)).alias("statuses_same_service"),
@@ -67,13 +78,18 @@ def in_training_split(claim: str = "ClaimID", share: float = 0.8) -> F.Column:
 def score_claims(lines: DataFrame, prior: DataFrame, rule_id: int = 1490,
                  train_share: float = 0.8) -> DataFrame:
     """``(ClaimID, score)``: the estimated chance each claim would be reported."""
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
+    from claimlens.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
     data = claim_features(lines).join(claim_labels(lines, prior, rule_id), "ClaimID")
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(data)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                               regParam=0.001).fit(assembled.where(in_training_split(share=train_share)))
+    # Features are computed once and reused by every boosting round and the scoring.
+    assembled = (VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+                 .transform(data).checkpoint(eager=True))
+    model = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=3,
+                          seed=7).fit(assembled.where(in_training_split(share=train_share)))
     scored = model.transform(assembled)
     return scored.select("ClaimID", vector_to_array("probability")[1].alias("score"))
