@@ -70,7 +70,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     a machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
