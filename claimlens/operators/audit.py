@@ -191,12 +191,7 @@ def overlap_pairs(subjects: DataFrame, counterparts: DataFrame,
     cond = F.lit(True)
     for s_col, r_col in MATCH_KEYS:
         cond = cond & (F.col(f"s.{s_col}") == F.col(f"r.{r_col}"))
-    if scenario.hcpc == "equal":
-        cond = cond & (F.col("s.HCPC_CODE") == F.col("r.HCPC_CODE"))
-    elif scenario.hcpc == "differ":
-        cond = cond & (F.col("s.HCPC_CODE") != F.col("r.HCPC_CODE"))
-    else:
-        raise ValueError(f"unknown scenario kind {scenario.hcpc!r}")
+    cond = cond & _hcpc_test(scenario)
     cond = cond & (F.col("s.DischargeStatus") != F.col("r.DischargeStatus")) & _bill_type_pairs(rule)
     return (s.join(r, cond, "inner")
             .select(F.lit(scenario.bucket).alias("Bucket"),
@@ -212,6 +207,47 @@ def overlap_pairs(subjects: DataFrame, counterparts: DataFrame,
             .distinct())
 
 
+def _hcpc_test(scenario: Scenario) -> Column:
+    if scenario.hcpc == "equal":
+        return F.col("s.HCPC_CODE") == F.col("r.HCPC_CODE")
+    if scenario.hcpc == "differ":
+        return F.col("s.HCPC_CODE") != F.col("r.HCPC_CODE")
+    raise ValueError(f"unknown scenario kind {scenario.hcpc!r}")
+
+
+def scenario_pairs(subjects: DataFrame, counterparts: DataFrame,
+                   rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """Pairs of every scenario of the rule from a single join.
+
+    With one scenario this is :func:`overlap_pairs`.  With several, subjects
+    and counterparts are joined once on the keys all scenarios share, and each
+    joined row is labelled with every scenario whose service-code test it
+    passes, so the lines are scanned and shuffled once however many scenarios
+    the rule has.  Rows are distinct within each bucket.
+    """
+    if len(rule.scenarios) == 1:
+        return overlap_pairs(subjects, counterparts, rule, rule.scenarios[0])
+    s, r = subjects.alias("s"), counterparts.alias("r")
+    cond = F.lit(True)
+    for s_col, r_col in MATCH_KEYS:
+        cond = cond & (F.col(f"s.{s_col}") == F.col(f"r.{r_col}"))
+    cond = cond & (F.col("s.DischargeStatus") != F.col("r.DischargeStatus")) & _bill_type_pairs(rule)
+    buckets = F.filter(F.array(*[F.when(_hcpc_test(sc), F.lit(sc.bucket))
+                                 for sc in rule.scenarios]), lambda b: b.isNotNull())
+    return (s.join(r, cond, "inner")
+            .select(F.explode(buckets).alias("Bucket"),
+                    F.col("s.ClaimID"), F.col("s.IClm_Ln"), F.col("s.DischargeStatus"),
+                    F.col("s.Line_Amt_Paid"), F.col("r.ClaimID").alias("refClaim"),
+                    F.col("r.DischargeStatus").alias("ref_DischargeStatus"),
+                    F.col("s.ProgramName"), F.col("s.BillType"),
+                    F.col("r.BillType").alias("refBillType"), F.col("s.ParNonPar"),
+                    F.col("r.ParNonPar").alias("refParNonPar"), F.col("s.Prov_TaxID"),
+                    F.col("s.MemberID"), F.col("s.Revenue_Code"),
+                    F.col("r.Revenue_Code").alias("refRevenue_Code"), F.col("s.HCPC_CODE"),
+                    F.col("r.HCPC_CODE").alias("refHCPC_CODE"))
+            .distinct())
+
+
 def resolve_mirrors(pairs: DataFrame, mirrors: str = "greater") -> DataFrame:
     """Where claims x and y flag each other within a bucket, keep only the
     direction whose subject claim id is greater.  ``mirrors="keep"`` keeps both.

@@ -23,12 +23,11 @@ AS_OF = _dt.date(2026, 12, 31)
 
 def audit_pairs(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE,
                 mirrors: str = "greater") -> DataFrame:
-    """Matched pairs of every scenario of the rule, each resolved on its own."""
-    subjects = A.audit_subjects(lines, as_of, rule)
-    counterparts = A.counterpart_lines(lines, rule)
-    resolved = [A.resolve_mirrors(A.overlap_pairs(subjects, counterparts, rule, sc), mirrors)
-                for sc in rule.scenarios]
-    return A.merge_scenarios(*resolved)
+    """Matched pairs of every scenario of the rule, each bucket resolved on its own
+    (mirrors are resolved within a bucket)."""
+    pairs = A.scenario_pairs(A.audit_subjects(lines, as_of, rule), A.counterpart_lines(lines, rule),
+                             rule)
+    return A.resolve_mirrors(pairs, mirrors)
 
 
 def rendered_findings(lines: DataFrame, prior: DataFrame, excluded: DataFrame, as_of,
@@ -118,9 +117,7 @@ def audit_merge_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     rule = DEFAULT_RULE.with_scenarios(*DEFAULT_RULE.scenarios, SAME_REVENUE_OTHER_SERVICE)
     subjects = A.subject_lines(A.eligible_lines(lines, AS_OF))
     counterparts = A.counterpart_lines(lines)
-    return A.merge_scenarios(*[
-        A.resolve_mirrors(A.overlap_pairs(subjects, counterparts, rule, sc))
-        for sc in rule.scenarios]).select(*A.PAIR_COLUMNS)
+    return A.resolve_mirrors(A.scenario_pairs(subjects, counterparts, rule)).select(*A.PAIR_COLUMNS)
 
 
 def audit_pick_counterpart(spark: SparkSession, folder: str) -> DataFrame:
