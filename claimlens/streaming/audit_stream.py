@@ -4,12 +4,15 @@ A new line can only create or remove pairs inside its own *match group* (the
 member, provider, affiliation, service day, claim type, type of service and
 revenue code that a pair must share).  So each batch:
 
-1. appends its lines to a line store under the batch id (a replay overwrites);
+1. appends its lines to a line store partitioned by a member/provider bucket
+   and the batch id (a replay overwrites its own partitions);
 2. finds the *affected claims*: claims with a line in a group the batch
-   touched, plus the batch's own claims (their programmes may change);
+   touched, plus the batch's own claims (their programmes may change), reading
+   only the buckets the batch touched;
 3. re-runs the audit over just the lines those claims need (every line of the
-   groups they take part in, and all their own lines), which is enough to
-   decide their pairs, mirrors, greatest counterpart, totals and programmes;
+   groups they take part in, and all their own lines, read from the buckets
+   that hold them), which is enough to decide their pairs, mirrors, greatest
+   counterpart, totals and programmes;
 4. replaces the affected claims' rows in the findings table and keeps every
    other claim's row as it was.
 
@@ -19,13 +22,14 @@ Late lines are simply lines; nothing is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators.audit import FINDING_COLUMNS
 from claimlens.plans.audit import find_overpayments
 from claimlens.rules import DEFAULT_RULE, AuditRule
 from claimlens.sources import declared as D
-from claimlens.streaming.common import drain, read_batches, write_batch
+from claimlens.streaming.common import drain
 
 MATCH_GROUP = ("MemberID", "ProviderID", "AffiliationID", "ServiceBeginDate", "ClaimType",
                "TOS", "Revenue_Code")
@@ -45,20 +49,46 @@ def lines_needed(lines: DataFrame, claims: DataFrame) -> DataFrame:
             .unionByName(lines.join(claims, "ClaimID", "left_semi")))
 
 
+def store_bucket(buckets: int) -> Column:
+    """Bucket of a line in the line store: a hash of member and provider, so every
+    match group lies in one bucket."""
+    return F.pmod(F.xxhash64("MemberID", "ProviderID"), F.lit(buckets)).cast("int")
+
+
 def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, excluded: DataFrame,
                  as_of, store: str, findings_table: str, checkpoint: str,
-                 rule: AuditRule = DEFAULT_RULE) -> None:
-    """Maintain ``findings_table`` (a catalog table) as lines stream in."""
-    schema = stream.schema
+                 rule: AuditRule = DEFAULT_RULE, buckets: int = 64) -> None:
+    """Maintain ``findings_table`` (a catalog table) as lines stream in.
+
+    Lines are stored partitioned by ``store_bucket`` and batch id.  A batch
+    reads only the buckets it touched and the buckets holding its affected
+    claims' lines (found from a two-column scan of the store), never the whole
+    store.  Choose ``buckets`` so one bucket is a few times the size of a
+    batch's share of it (more buckets for larger stores).
+    """
     from claimlens.session import checkpoint_root
 
     checkpoint_root(spark)
+    columns = stream.columns
+
+    def read_buckets(ids: list[int]) -> DataFrame:
+        return spark.read.parquet(store).where(F.col("bucket").isin(ids)).select(*columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
-        lines = read_batches(spark, store, schema)
-        claims = affected_claims(lines, batch).checkpoint(eager=True)
-        fresh = (find_overpayments(lines_needed(lines, claims), prior, excluded, as_of, rule)
+        keyed = batch.withColumn("bucket", store_bucket(buckets))
+        (D.lay_out(keyed.withColumn("batch_id", F.lit(batch_id)), ["bucket"], ["ClaimID"])
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
+         .parquet(store))
+        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        claims = affected_claims(read_buckets(touched), batch).checkpoint(eager=True)
+        homes = (spark.read.parquet(store).select("ClaimID", "bucket")
+                 .join(claims, "ClaimID", "left_semi").select("bucket").distinct().collect())
+        lines = read_buckets(sorted(set(touched) | {r[0] for r in homes}))
+        needed = lines_needed(lines, claims).checkpoint(eager=True)
+        fresh = (find_overpayments(needed, prior, excluded, as_of, rule)
                  .join(claims.withColumnRenamed("ClaimID", "CLAIM"), "CLAIM", "left_semi")
                  .select(*FINDING_COLUMNS))
         if D.table_exists(spark, findings_table):
