@@ -63,3 +63,44 @@ SELECT CAST(timezone('UTC', StartTimeUTC) AS DATE) AS day, COUNT(DISTINCT Uuid)
                          THEN (epoch_us(EndTimeUTC) - epoch_us(StartTimeUTC)) / 1e6 END), 0)
          AS seconds
 FROM d GROUP BY 1"""
+
+
+def _entries(doc: str, path: str) -> str:
+    """A digit-keyed JSON object as a list of {key, value} ordered by the
+    key's integer value; NULL when the object is missing or null."""
+    return f"""CASE WHEN json_type({doc}, '{path}') IS NULL OR json_type({doc}, '{path}') = 'NULL'
+      THEN NULL ELSE list_transform(list_sort(list_transform(json_keys({doc}, '{path}'),
+        lambda k: struct_pack(n := TRY_CAST(k AS DECIMAL(38, 0)), key := k,
+             value := json_extract_string({doc}, '{path}."' || k || '"')))),
+        lambda e: struct_pack(key := e.key, value := e.value)) END"""
+
+
+_LINES = f"""CASE WHEN json_type(body, '$.lines') IS NULL OR json_type(body, '$.lines') = 'NULL'
+      THEN NULL ELSE list_transform(CAST(json_extract(body, '$.lines') AS JSON[]),
+        lambda l: struct_pack(seq := TRY_CAST(json_extract_string(l, '$.seq') AS BIGINT),
+                         rev := json_extract_string(l, '$.rev'),
+                         hcpc := json_extract_string(l, '$.hcpc'),
+                         paid := TRY_CAST(json_extract_string(l, '$.paid') AS DOUBLE),
+                         modifiers := {_entries('l', '$.modifiers')})) END"""
+
+DIGIT_KEYED_ENTRIES_SQL = f"""
+SELECT record_id, {_entries('body', '$.diagnoses')} AS diagnoses,
+       {_entries('body', '$.adjudication.codes')} AS adjudication_codes
+FROM claim_json"""
+
+NORMALIZED_LINES_SQL = f"""
+SELECT record_id, {_LINES} AS lines FROM claim_json"""
+
+CLAIM_RECORDS_SQL = f"""
+SELECT record_id, json_extract_string(body, '$.claim') AS claim,
+  CASE WHEN json_type(body, '$.member') IS NULL OR json_type(body, '$.member') = 'NULL'
+       THEN NULL ELSE struct_pack(id := json_extract_string(body, '$.member.id'),
+                                  plan := json_extract_string(body, '$.member.plan'),
+                                  dob := TRY_CAST(json_extract_string(body, '$.member.dob') AS DATE))
+  END AS member,
+  {_entries('body', '$.diagnoses')} AS diagnoses,
+  {_LINES} AS lines,
+  CASE WHEN json_type(body, '$.tags') IS NULL OR json_type(body, '$.tags') = 'NULL'
+       THEN NULL ELSE CAST(json_extract(body, '$.tags') AS VARCHAR[]) END AS tags,
+  json_extract_string(body, '$.notes') AS notes
+FROM claim_json"""
