@@ -80,6 +80,11 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
          .parquet(store))
+        if not D.table_exists(spark, findings_table):
+            # First batch: every claim is new, so the batch alone decides them all.
+            first = find_overpayments(batch, prior, excluded, as_of, rule).select(*FINDING_COLUMNS)
+            D.replace_table(spark, first, findings_table)
+            return
         touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
         if not touched:
             return
