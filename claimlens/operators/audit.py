@@ -327,8 +327,11 @@ def overpayment_totals(pairs: DataFrame, rule: AuditRule = DEFAULT_RULE) -> Data
 
 
 def claim_programs(lines: DataFrame) -> DataFrame:
-    """Distinct (claim, programme) pairs over all claim lines, NULL included."""
-    return lines.select(F.col("ClaimID").alias("CLAIM"), "ProgramName").distinct()
+    """Each claim's distinct programmes over all its lines, NULL included, as
+    one row per claim (a claim carries a handful of programmes).  Grouping by
+    claim alone keeps the lookup partitioned the way the findings are."""
+    return (lines.groupBy(F.col("ClaimID").alias("CLAIM"))
+            .agg(F.collect_set(F.struct("ProgramName")).alias("_programs")))
 
 
 def attach_program(totals: DataFrame, lines: DataFrame, excluded: DataFrame) -> DataFrame:
@@ -336,7 +339,10 @@ def attach_program(totals: DataFrame, lines: DataFrame, excluded: DataFrame) ->
     otherwise equal findings to the greatest counterpart."""
     excluded_ids = excluded.select(F.col("ClaimID").alias("CLAIM")).distinct()
     kept = totals.join(excluded_ids, "CLAIM", "left_anti")
-    with_program = kept.join(claim_programs(lines), "CLAIM", "inner")
+    with_program = (kept.join(claim_programs(lines), "CLAIM", "inner")
+                    .withColumn("_program", F.explode("_programs"))
+                    .withColumn("ProgramName", F.col("_program.ProgramName"))
+                    .drop("_programs", "_program"))
     keys = [c for c in PROGRAM_COLUMNS if c != "ReferenceClaim"]
     return (with_program.groupBy(*keys)
             .agg(F.max("ReferenceClaim").alias("ReferenceClaim"))
