@@ -39,14 +39,6 @@ CLAIM_BODY_SCHEMA = T.StructType([
 ])
 
 ENTRY = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-LINE = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("rev", T.StringType()),
-    T.StructField("hcpc", T.StringType()),
-    T.StructField("paid", T.DoubleType()),
-    T.StructField("modifiers", T.ArrayType(ENTRY)),
-])
-
 _DIGITS = "^[0-9]+$"
 
 

@@ -30,7 +30,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import distinct_joined, fill_template, not_equal_to_any, sorted_joined
+from claimlens.functions.columns import distinct_joined, fill_template, not_equal_to_any
 from claimlens.rules import DEFAULT_RULE, AuditRule, Scenario
 
 MODIFIER_COLUMNS = ("MODIFIER_CD", "MODIFIER_CD2", "MODIFIER_CD3", "MODIFIER_CD4")
@@ -270,14 +270,6 @@ def resolve_mirrors(pairs: DataFrame, mirrors: str = "greater") -> DataFrame:
             .where(F.col("_keep")).drop("_keep"))
 
 
-def merge_scenarios(*resolved: DataFrame) -> DataFrame:
-    """Stack scenarios that were each made distinct and resolved on their own."""
-    out = resolved[0]
-    for other in resolved[1:]:
-        out = out.unionByName(other)
-    return out
-
-
 def pick_counterpart(pairs: DataFrame) -> DataFrame:
     """Keep each claim's rows against its greatest counterpart id (all buckets).
 

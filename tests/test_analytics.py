@@ -4,7 +4,6 @@ risk model's held-out accuracy."""
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators.graph import component_sizes, connected_components
