@@ -124,7 +124,7 @@ def bundle_load_run_export(spark: SparkSession, folder: str) -> DataFrame:
     """Run the audit bundle and return its CSV export read back with its types."""
     lines, specs, inputs = _bundle_inputs(spark, folder)
     out = run_bundle(spark, lines, specs, inputs, new_work_dir(spark, "bundle-out"))
-    return read_export(spark, out, find_schema(spark, folder))
+    return read_export(spark, out, _findings_schema(spark, folder))
 
 
 def bundle_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,10 +142,10 @@ def bundle_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         except BundleStopped:
             pass
     out = run_bundle(spark, lines, specs, inputs, out_folder, database=database)
-    return read_export(spark, out, find_schema(spark, folder))
+    return read_export(spark, out, _findings_schema(spark, folder))
 
 
-def find_schema(spark: SparkSession, folder: str):
+def _findings_schema(spark: SparkSession, folder: str):
     lines, prior, excluded = (read_table(spark, folder, n) for n in AUDIT_INPUTS)
     return find_overpayments(lines, prior, excluded, AS_OF).schema
 

@@ -79,3 +79,12 @@ def test_replace_keeps_last_schema(spark, sf):
     out = tables.table_replace(spark, sf)
     assert out.columns == ["ClaimID", "AlgorithmID", "IDDATE"]
     assert out.count() == read_table(spark, sf, "prior_findings").count()
+
+
+def test_command_line_lists_every_stored_query():
+    from claimlens.__main__ import stored_queries
+
+    names = set(stored_queries())
+    assert {"audit_overpayments", "bundle_load_run_export", "partition_by_time",
+            "audit_overpayments_stream", "fn_upper"} <= names
+    assert len(names) >= 80
