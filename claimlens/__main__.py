@@ -47,7 +47,8 @@ def _session(args):
 
 
 def _write(df, out: str, fmt: str) -> None:
-    writer = df.write.mode("overwrite")
+    """Write to a new folder; an existing ``out`` is never replaced."""
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         from claimlens.sources.export import CSV_OPTIONS
 
