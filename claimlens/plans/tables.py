@@ -130,6 +130,16 @@ def publish_claim_lines(spark: SparkSession, lines: DataFrame, name: str) -> Non
                     ["paid_month"], description="claim lines by paid month")
 
 
+def recent_claim_lines(spark: SparkSession, name: str, as_of, months: int = 36) -> DataFrame:
+    """Lines of a table published by :func:`publish_claim_lines` paid strictly
+    after ``as_of`` less ``months``: the filter is stated on the paid month as
+    well, so only the recent month partitions are read."""
+    day = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of))
+    cutoff = F.add_months(F.lit(day), -months)
+    return (spark.table(name).where(F.col("paid_month") >= F.trunc(cutoff, "month"))
+            .where(F.col("PaidDate") > cutoff))
+
+
 def claim_lines_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per paid-month partition of the published claim lines."""
     db = new_database(spark, "claims")

@@ -310,6 +310,39 @@ def expire_partitions(spark: SparkSession, name: str, as_of: _dt.datetime,
     return gone
 
 
+def read_time_range(spark: SparkSession, name: str, field: str, start: _dt.datetime,
+                    end: _dt.datetime) -> DataFrame:
+    """Rows of a day-partitioned table with ``start <= field < end``.  The same
+    range is stated on the day partition column, so only the days in range are
+    read (a filter on the source column alone does not prune partitions)."""
+    utc = _dt.timezone.utc
+    first = (start.astimezone(utc) if start.tzinfo else start).date()
+    last = (end.astimezone(utc) if end.tzinfo else end).date()
+    return (spark.table(name)
+            .where((F.col(PARTITION_DAY) >= F.lit(first)) & (F.col(PARTITION_DAY) <= F.lit(last)))
+            .where((F.col(field) >= F.lit(start)) & (F.col(field) < F.lit(end)))
+            .drop(PARTITION_DAY))
+
+
+def first_retained_day(as_of: _dt.datetime, expiration_ms: int) -> _dt.date:
+    """The first UTC day still within retention at ``as_of``: day D is kept while
+    the end of D plus the retention is after ``as_of``."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
+    latest_expired = as_of.astimezone(_dt.timezone.utc) - _dt.timedelta(
+        milliseconds=expiration_ms) - _dt.timedelta(days=1)
+    return latest_expired.date() + _dt.timedelta(days=1)
+
+
+def read_retained(spark: SparkSession, name: str, as_of: _dt.datetime,
+                  expiration_ms: int) -> DataFrame:
+    """Rows of a day-partitioned table whose day is still within its retention
+    at ``as_of``: expired days are skipped on read even before they are dropped."""
+    return (spark.table(name)
+            .where(F.col(PARTITION_DAY) >= F.lit(first_retained_day(as_of, expiration_ms)))
+            .drop(PARTITION_DAY))
+
+
 # ----------------------------------------------------------------------- views
 
 def publish_view(spark: SparkSession, name: str, sql: str, labels: dict | None = None,
