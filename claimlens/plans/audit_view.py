@@ -149,14 +149,18 @@ totals AS (
 programs AS (
   SELECT DISTINCT ClaimID, ProgramName FROM claim_lines
 ),
+claim_programs AS (
+  SELECT ClaimID, collect_set(struct(ProgramName)) AS programs FROM claim_lines GROUP BY ClaimID
+),
 attached AS (
-  SELECT t.Bucket, t.CLAIM, t.OVPAMT, t.codes, p.ProgramName,
+  SELECT t.Bucket, t.CLAIM, t.OVPAMT, t.codes, p.program.ProgramName AS ProgramName,
     MAX(t.ReferenceClaim) AS ReferenceClaim, t.Revenue_Code, t.refRevenue_Code, t.HCPC_CODE,
     t.refHCPC_CODE
   FROM totals t
-  JOIN programs p ON p.ClaimID = t.CLAIM
+  JOIN claim_programs c ON c.ClaimID = t.CLAIM
   LEFT ANTI JOIN excluded_claims x ON x.ClaimID = t.CLAIM
-  GROUP BY t.Bucket, t.CLAIM, t.OVPAMT, t.codes, p.ProgramName, t.Revenue_Code,
+  LATERAL VIEW explode(c.programs) p AS program
+  GROUP BY t.Bucket, t.CLAIM, t.OVPAMT, t.codes, p.program.ProgramName, t.Revenue_Code,
     t.refRevenue_Code, t.HCPC_CODE, t.refHCPC_CODE
 ),
 rendered AS (
