@@ -178,6 +178,19 @@ def _bill_type_pairs(rule: AuditRule) -> Column:
     return cond
 
 
+def _pair_row(bucket: Column) -> list[Column]:
+    """The columns of a pair row from a joined subject ``s`` and counterpart ``r``."""
+    return [bucket.alias("Bucket"), F.col("s.ClaimID"), F.col("s.IClm_Ln"),
+            F.col("s.DischargeStatus"), F.col("s.Line_Amt_Paid"),
+            F.col("r.ClaimID").alias("refClaim"),
+            F.col("r.DischargeStatus").alias("ref_DischargeStatus"), F.col("s.ProgramName"),
+            F.col("s.BillType"), F.col("r.BillType").alias("refBillType"),
+            F.col("s.ParNonPar"), F.col("r.ParNonPar").alias("refParNonPar"),
+            F.col("s.Prov_TaxID"), F.col("s.MemberID"), F.col("s.Revenue_Code"),
+            F.col("r.Revenue_Code").alias("refRevenue_Code"), F.col("s.HCPC_CODE"),
+            F.col("r.HCPC_CODE").alias("refHCPC_CODE")]
+
+
 def overlap_pairs(subjects: DataFrame, counterparts: DataFrame,
                   rule: AuditRule = DEFAULT_RULE, scenario: Scenario | None = None) -> DataFrame:
     """Pair each subject line with counterpart lines for the same service.
@@ -194,17 +207,7 @@ def overlap_pairs(subjects: DataFrame, counterparts: DataFrame,
     cond = cond & _hcpc_test(scenario)
     cond = cond & (F.col("s.DischargeStatus") != F.col("r.DischargeStatus")) & _bill_type_pairs(rule)
     return (s.join(r, cond, "inner")
-            .select(F.lit(scenario.bucket).alias("Bucket"),
-                    F.col("s.ClaimID"), F.col("s.IClm_Ln"), F.col("s.DischargeStatus"),
-                    F.col("s.Line_Amt_Paid"), F.col("r.ClaimID").alias("refClaim"),
-                    F.col("r.DischargeStatus").alias("ref_DischargeStatus"),
-                    F.col("s.ProgramName"), F.col("s.BillType"),
-                    F.col("r.BillType").alias("refBillType"), F.col("s.ParNonPar"),
-                    F.col("r.ParNonPar").alias("refParNonPar"), F.col("s.Prov_TaxID"),
-                    F.col("s.MemberID"), F.col("s.Revenue_Code"),
-                    F.col("r.Revenue_Code").alias("refRevenue_Code"), F.col("s.HCPC_CODE"),
-                    F.col("r.HCPC_CODE").alias("refHCPC_CODE"))
-            .distinct())
+            .select(*_pair_row(F.lit(scenario.bucket))).distinct())
 
 
 def _hcpc_test(scenario: Scenario) -> Column:
@@ -235,17 +238,7 @@ def scenario_pairs(subjects: DataFrame, counterparts: DataFrame,
     buckets = F.filter(F.array(*[F.when(_hcpc_test(sc), F.lit(sc.bucket))
                                  for sc in rule.scenarios]), lambda b: b.isNotNull())
     return (s.join(r, cond, "inner")
-            .select(F.explode(buckets).alias("Bucket"),
-                    F.col("s.ClaimID"), F.col("s.IClm_Ln"), F.col("s.DischargeStatus"),
-                    F.col("s.Line_Amt_Paid"), F.col("r.ClaimID").alias("refClaim"),
-                    F.col("r.DischargeStatus").alias("ref_DischargeStatus"),
-                    F.col("s.ProgramName"), F.col("s.BillType"),
-                    F.col("r.BillType").alias("refBillType"), F.col("s.ParNonPar"),
-                    F.col("r.ParNonPar").alias("refParNonPar"), F.col("s.Prov_TaxID"),
-                    F.col("s.MemberID"), F.col("s.Revenue_Code"),
-                    F.col("r.Revenue_Code").alias("refRevenue_Code"), F.col("s.HCPC_CODE"),
-                    F.col("r.HCPC_CODE").alias("refHCPC_CODE"))
-            .distinct())
+            .select(*_pair_row(F.explode(buckets))).distinct())
 
 
 def resolve_mirrors(pairs: DataFrame, mirrors: str = "greater") -> DataFrame:
