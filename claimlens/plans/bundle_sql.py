@@ -39,7 +39,7 @@ FROM t WHERE file_name NOT IN (SELECT file_name FROM bad)
 """
 
 
-def _file_checks(table: str, sep: str, null_text: str, width: int, dates: dict,
+def _line_tests(table: str, sep: str, null_text: str, width: int, dates: dict,
                  numbers: dict) -> str:
     """Per data line of ``table``'s files: the file and whether the line is bad."""
     tests = [f"n <> {width}"]
@@ -62,9 +62,9 @@ def _file_checks(table: str, sep: str, null_text: str, width: int, dates: dict,
 # skipped when its table has no flat spec (the test tables' two specs).
 FILE_STATUS_SQL = f"""
 WITH checks AS (
-  {_file_checks('adjustments', ';', 'NULL', 10, {3: '%Y%m%d'}, {4: 'DECIMAL(38, 9)'})}
+  {_line_tests('adjustments', ';', 'NULL', 10, {3: '%Y%m%d'}, {4: 'DECIMAL(38, 9)'})}
   UNION ALL
-  {_file_checks('excluded_claims', ',', '', 3, {2: '%Y-%m-%d'}, {})}
+  {_line_tests('excluded_claims', ',', '', 3, {2: '%Y-%m-%d'}, {})}
 ),
 per_file AS (
   SELECT file_name, COUNT(*) AS n, BOOL_OR(bad) AS bad FROM checks GROUP BY file_name
