@@ -96,3 +96,16 @@ def test_failed_load_keeps_old_table(spark, tiny):
     with pytest.raises(Exception):
         D.replace_table(spark, bad, f"{db}.t")
     assert [r.x for r in spark.table(f"{db}.t").collect()] == [1]
+
+
+def test_files_on_storage_match_lines(spark, tmp_path):
+    from claimlens.sources.delimited import read_csv_files
+
+    for name, lines in FILES.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n", newline="")
+    rows, verdicts = read_csv_files(spark, str(tmp_path), SPEC)
+    got = sorted(((r.ClaimID, r.Paid, r.Amount, r.Code) for r in rows.collect()), key=repr)
+    assert got == expected_rows()
+    status = {r.file_name.rsplit("/", 1)[-1]: r.status for r in verdicts.collect()}
+    assert status["short.csv"] == "rejected" and status["good.csv"] == "loaded"
+    assert status["header_only.csv"] == "loaded"

@@ -117,3 +117,12 @@ def test_replace_never_appends(spark):
     for _ in range(3):
         D.replace_table(spark, runs(spark), f"{db}.r", ["ID"])
     assert spark.table(f"{db}.r").count() == 40
+
+
+def test_month_partitions(spark):
+    db = new_database(spark, "t")
+    spec = {"schema": FIELDS, "partition": {"type": "time", "definition": {
+        "type": "MONTH", "field": "StartTimeUTC"}}}
+    D.write_table(spark, runs(spark), f"{db}.r", spec)
+    months = sorted(r[0] for r in spark.table(f"{db}.r").select(D.PARTITION_DAY).distinct().collect())
+    assert months == [dt.date(2026, 9, 1), dt.date(2026, 10, 1)]
