@@ -13,8 +13,8 @@ revenue code that a pair must share).  So each batch:
    groups they take part in, and all their own lines, read from the buckets
    that hold them), which is enough to decide their pairs, mirrors, greatest
    counterpart, totals and programmes;
-4. replaces the affected claims' rows in the findings table and keeps every
-   other claim's row as it was.
+4. rewrites only the findings buckets (a hash of the claim) that hold
+   affected claims: their rows are replaced, every other claim's row is kept.
 
 After the stream is drained the findings equal a batch run over all lines.
 Late lines are simply lines; nothing is dropped.
@@ -55,16 +55,48 @@ def store_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("MemberID", "ProviderID"), F.lit(buckets)).cast("int")
 
 
+def finding_bucket(buckets: int) -> Column:
+    """Bucket of a finding in the findings store: a hash of its claim."""
+    return F.pmod(F.xxhash64("CLAIM"), F.lit(buckets)).cast("int")
+
+
+def _write_finding_buckets(spark: SparkSession, rows: DataFrame, findings: str,
+                           touched: list[int]) -> None:
+    """Replace the touched buckets of the findings store with ``rows`` (already
+    bucketed); a touched bucket with no rows left is replaced by an empty file."""
+    present = {r[0] for r in rows.select("fbucket").distinct().collect()}
+    if present:
+        (rows.repartition("fbucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("fbucket").parquet(findings))
+    empty = rows.limit(0).drop("fbucket")
+    for bucket in sorted(set(touched) - present):
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{findings.rstrip('/')}/fbucket={bucket}")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_findings(spark: SparkSession, findings: str) -> DataFrame:
+    """The findings kept by :func:`audit_stream`, one row per claim, sorted by claim."""
+    return spark.read.parquet(findings).select(*FINDING_COLUMNS).orderBy("CLAIM")
+
+
 def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, excluded: DataFrame,
-                 as_of, store: str, findings_table: str, checkpoint: str,
-                 rule: AuditRule = DEFAULT_RULE, buckets: int = 64) -> None:
-    """Maintain ``findings_table`` (a catalog table) as lines stream in.
+                 as_of, store: str, findings: str, checkpoint: str,
+                 rule: AuditRule = DEFAULT_RULE, buckets: int = 64,
+                 finding_buckets: int = 64) -> None:
+    """Maintain the findings store ``findings`` (Parquet, partitioned by a hash
+    bucket of the claim) as lines stream in.
 
     Lines are stored partitioned by ``store_bucket`` and batch id.  A batch
     reads only the buckets it touched and the buckets holding its affected
     claims' lines (found from a two-column scan of the store), never the whole
-    store.  Choose ``buckets`` so one bucket is a few times the size of a
-    batch's share of it (more buckets for larger stores).
+    store, and rewrites only the finding buckets of its affected claims.
+    Choose ``buckets`` so one bucket is a few times the size of a batch's
+    share of it (more buckets for larger stores).
     """
     from claimlens.session import checkpoint_root
 
@@ -80,10 +112,11 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
          .parquet(store))
-        if not D.table_exists(spark, findings_table):
+        if not _exists(spark, findings):
             # First batch: every claim is new, so the batch alone decides them all.
-            first = find_overpayments(batch, prior, excluded, as_of, rule).select(*FINDING_COLUMNS)
-            D.replace_table(spark, first, findings_table)
+            first = (find_overpayments(batch, prior, excluded, as_of, rule)
+                     .select(*FINDING_COLUMNS).withColumn("fbucket", finding_bucket(finding_buckets)))
+            _write_finding_buckets(spark, first.checkpoint(eager=True), findings, [])
             return
         touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
         if not touched:
@@ -93,19 +126,15 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
                  .join(claims, "ClaimID", "left_semi").select("bucket").distinct().collect())
         lines = read_buckets(sorted(set(touched) | {r[0] for r in homes}))
         needed = lines_needed(lines, claims).checkpoint(eager=True)
+        as_claims = claims.withColumnRenamed("ClaimID", "CLAIM")
         fresh = (find_overpayments(needed, prior, excluded, as_of, rule)
-                 .join(claims.withColumnRenamed("ClaimID", "CLAIM"), "CLAIM", "left_semi")
-                 .select(*FINDING_COLUMNS))
-        if D.table_exists(spark, findings_table):
-            kept = spark.table(findings_table).join(
-                claims.withColumnRenamed("ClaimID", "CLAIM"), "CLAIM", "left_anti"
-            ).select(*FINDING_COLUMNS)
-            fresh = kept.unionByName(fresh)
-        D.replace_table(spark, fresh.checkpoint(eager=True), findings_table)
+                 .join(as_claims, "CLAIM", "left_semi").select(*FINDING_COLUMNS)
+                 .withColumn("fbucket", finding_bucket(finding_buckets)))
+        changed = [r[0] for r in as_claims.select(finding_bucket(finding_buckets)).distinct()
+                   .collect()]
+        kept = (spark.read.parquet(findings).where(F.col("fbucket").isin(changed))
+                .join(as_claims, "CLAIM", "left_anti").select(*FINDING_COLUMNS, "fbucket"))
+        _write_finding_buckets(spark, kept.unionByName(fresh).checkpoint(eager=True), findings,
+                               changed)
 
     drain(stream, process, checkpoint)
-
-
-def read_findings(spark: SparkSession, findings_table: str) -> DataFrame:
-    return spark.table(findings_table).select(*FINDING_COLUMNS).orderBy("CLAIM")
-
