@@ -22,27 +22,35 @@ AS_OF = _dt.date(2026, 12, 31)
 
 
 def audit_pairs(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE,
-                mirrors: str = "greater") -> DataFrame:
+                mirrors: str = "greater", recent_lines: DataFrame | None = None) -> DataFrame:
     """Matched pairs of every scenario of the rule, each bucket resolved on its own
-    (mirrors are resolved within a bucket)."""
-    pairs = A.scenario_pairs(A.audit_subjects(lines, as_of, rule), A.counterpart_lines(lines, rule),
-                             rule)
+    (mirrors are resolved within a bucket).
+
+    ``recent_lines`` may supply the subject side from a table partitioned by
+    paid month (``plans.tables.recent_claim_lines``), so only the months in the
+    look-back are read for subjects; counterparts always come from ``lines``.
+    """
+    subjects = A.audit_subjects(lines if recent_lines is None else recent_lines, as_of, rule)
+    pairs = A.scenario_pairs(subjects, A.counterpart_lines(lines, rule), rule)
     return A.resolve_mirrors(pairs, mirrors)
 
 
 def rendered_findings(lines: DataFrame, prior: DataFrame, excluded: DataFrame, as_of,
-                      rule: AuditRule = DEFAULT_RULE, mirrors: str = "greater") -> DataFrame:
+                      rule: AuditRule = DEFAULT_RULE, mirrors: str = "greater",
+                      recent_lines: DataFrame | None = None) -> DataFrame:
     """All explained findings, before keeping one per claim."""
-    pairs = A.pick_counterpart(audit_pairs(lines, as_of, rule, mirrors))
+    pairs = A.pick_counterpart(audit_pairs(lines, as_of, rule, mirrors, recent_lines))
     pairs = A.suppress_prior(pairs, prior, rule)
     totals = A.overpayment_totals(pairs, rule)
     return A.render_comments(A.attach_program(totals, lines, excluded), as_of, rule)
 
 
 def find_overpayments(lines: DataFrame, prior: DataFrame, excluded: DataFrame, as_of,
-                      rule: AuditRule = DEFAULT_RULE, mirrors: str = "greater") -> DataFrame:
+                      rule: AuditRule = DEFAULT_RULE, mirrors: str = "greater",
+                      recent_lines: DataFrame | None = None) -> DataFrame:
     """One explained finding per overpaid claim, sorted by claim (17 columns)."""
-    return A.one_per_claim(rendered_findings(lines, prior, excluded, as_of, rule, mirrors))
+    return A.one_per_claim(rendered_findings(lines, prior, excluded, as_of, rule, mirrors,
+                                             recent_lines))
 
 
 def findings_by_program(findings: DataFrame) -> DataFrame:

@@ -60,3 +60,16 @@ def test_time_range_and_retention_reads_prune_days(spark, data_dir):
     assert D.first_retained_day(as_of, 7_776_000_000) == dt.date(2026, 10, 2)
     retained = D.read_retained(spark, f"{db}.log", as_of, 7_776_000_000).count()
     assert retained == tables.partition_expire(spark, folder).count()
+
+
+def test_audit_with_subjects_from_recent_partitions(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    db = new_database(spark, "t")
+    lines = read_table(spark, folder, "claim_lines")
+    tables.publish_claim_lines(spark, lines, f"{db}.cl")
+    published = spark.table(f"{db}.cl").drop("paid_month")
+    recent = tables.recent_claim_lines(spark, f"{db}.cl", "2026-12-31").drop("paid_month")
+    prior, excluded = read_table(spark, folder, "prior_findings"), read_table(spark, folder, "excluded_claims")
+    pruned = audit_plan.find_overpayments(published, prior, excluded, "2026-12-31",
+                                          recent_lines=recent)
+    assert pruned.collect() == audit_plan.audit_overpayments(spark, folder).collect()
