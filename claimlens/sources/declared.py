@@ -86,7 +86,9 @@ def range_bucket(col: Column, start: int, end: int, interval: int) -> tuple[Colu
 
 
 def with_partition_columns(df: DataFrame, spec: dict, loaded_at=None) -> tuple[DataFrame, list[str]]:
-    """Add the derived partition columns a spec asks for."""
+    """Add the derived partition columns a spec asks for: the UTC day (or hour,
+    month, year) of the time field or of ``loaded_at`` in ``_partition_day``, or
+    the range bucket in ``_range_kind`` and ``_range_start``."""
     part = partition_of(spec)
     if part is None:
         return df, []
@@ -95,10 +97,8 @@ def with_partition_columns(df: DataFrame, spec: dict, loaded_at=None) -> tuple[D
                                     part["interval"])
         return df.withColumn(RANGE_KIND, kind).withColumn(RANGE_START, bucket), \
             [RANGE_KIND, RANGE_START]
-    if part["unit"] != "DAY":
-        unit = {"HOUR": "hour", "MONTH": "month", "YEAR": "year"}.get(part["unit"])
-        if unit is None:
-            raise SpecError(f"unsupported time partition {part['unit']}")
+    if part["unit"] not in ("DAY", "HOUR", "MONTH", "YEAR"):
+        raise SpecError(f"unsupported time partition {part['unit']}")
     if part["field"] is None:
         if loaded_at is None:
             raise SpecError("a table partitioned by load time needs loaded_at")
