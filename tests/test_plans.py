@@ -9,7 +9,8 @@ from claimlens.sources.tables import read_table
 
 
 def executed_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The final adaptive plan, after running the query through ``df`` itself."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -73,3 +74,44 @@ def test_audit_with_subjects_from_recent_partitions(spark, data_dir):
     pruned = audit_plan.find_overpayments(published, prior, excluded, "2026-12-31",
                                           recent_lines=recent)
     assert pruned.collect() == audit_plan.audit_overpayments(spark, folder).collect()
+
+
+def test_hot_match_groups_are_split_at_run_time(spark):
+    """Made-up lines with one very hot member/provider/day/service group: with
+    skew thresholds scaled down to the test's size and broadcasts off, adaptive
+    execution splits the hot partition of the match join; the result equals
+    the unsplit run."""
+    import datetime as dt
+
+    from test_audit_cases import LINE_SCHEMA, line
+
+    no_prior = spark.createDataFrame([], "ClaimID string, AlgorithmID bigint")
+    no_exclusions = spark.createDataFrame([], "ClaimID string")
+    hot = [line(f"H{i:05d}", "20", 20 + i % 7) for i in range(4000)]
+    hot += [line("K00001", "01", 30), line("K00002", "02", 30)]
+    background = [line(f"B{i:05d}", "01" if i % 2 else "02", 40, MemberID=f"M{i % 400}",
+                       ServiceBeginDate=dt.date(2024, 5, 1) + dt.timedelta(days=i % 30))
+                  for i in range(4000)]
+    lines = spark.createDataFrame(hot + background, LINE_SCHEMA).repartition(8)
+    expected = audit_plan.find_overpayments(lines, no_prior, no_exclusions, "2024-12-31").collect()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = audit_plan.find_overpayments(lines, no_prior, no_exclusions, "2024-12-31")
+        assert "skew=true" in executed_plan(df)
+        assert df.collect() == expected
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
