@@ -88,3 +88,17 @@ def test_command_line_lists_every_stored_query():
     assert {"audit_overpayments", "bundle_load_run_export", "partition_by_time",
             "audit_overpayments_stream", "fn_upper"} <= names
     assert len(names) >= 80
+
+
+def test_command_line_audit_writes_new_folder_only(spark, sf, tmp_path):
+    from claimlens.__main__ import main
+
+    out = str(tmp_path / "findings")
+    assert main(["audit", "--tables", sf, "--as-of", "2026-12-31", "--out", out]) == 0
+    written = spark.read.parquet(out)
+    expected = find_overpayments(read_table(spark, sf, "claim_lines"),
+                                 read_table(spark, sf, "prior_findings"),
+                                 read_table(spark, sf, "excluded_claims"), AS_OF)
+    assert written.count() == expected.count()
+    with pytest.raises(Exception):
+        main(["audit", "--tables", sf, "--as-of", "2026-12-31", "--out", out])
