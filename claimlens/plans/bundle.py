@@ -99,7 +99,9 @@ def run_bundle(spark: SparkSession, lines: DataFrame, specs: DataFrame,
     """
     database = database or new_database(spark, "bundle")
     rules_db = f"{database}_rules"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {rules_db}")
+    location = (spark.sql(f"DESCRIBE DATABASE EXTENDED {database}")
+                .where("info_name = 'Location'").first()["info_value"])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {rules_db} LOCATION '{location.rstrip('/')}_rules'")
     for name, path in inputs.items():
         spark.sql(f"CREATE TABLE IF NOT EXISTS {rules_db}.{name} USING parquet "
                   f"LOCATION '{path}'")
