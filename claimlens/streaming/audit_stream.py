@@ -87,13 +87,15 @@ def read_findings(spark: SparkSession, findings: str) -> DataFrame:
 def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, excluded: DataFrame,
                  as_of, store: str, findings: str, checkpoint: str,
                  rule: AuditRule = DEFAULT_RULE, buckets: int = 64,
-                 finding_buckets: int = 64) -> None:
+                 finding_buckets: int = 64, claim_index: str | None = None) -> None:
     """Maintain the findings store ``findings`` (Parquet, partitioned by a hash
     bucket of the claim) as lines stream in.
 
-    Lines are stored partitioned by ``store_bucket`` and batch id.  A batch
-    reads only the buckets it touched and the buckets holding its affected
-    claims' lines (found from a two-column scan of the store), never the whole
+    Lines are stored partitioned by ``store_bucket`` and batch id, and a small
+    index of (claim, line bucket) pairs, partitioned by a hash of the claim,
+    is kept at ``claim_index`` (by default beside the store).  A batch reads
+    only the line buckets it touched and those holding its affected claims'
+    lines (looked up in the index partitions of those claims), never the whole
     store, and rewrites only the finding buckets of its affected claims.
     Choose ``buckets`` so one bucket is a few times the size of a batch's
     share of it (more buckets for larger stores).
@@ -102,6 +104,7 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
 
     checkpoint_root(spark)
     columns = stream.columns
+    index = claim_index or f"{store.rstrip('/')}_claims"
 
     def read_buckets(ids: list[int]) -> DataFrame:
         return spark.read.parquet(store).where(F.col("bucket").isin(ids)).select(*columns)
@@ -112,6 +115,11 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
          .parquet(store))
+        (keyed.select("ClaimID", "bucket").distinct()
+         .withColumn("cbucket", F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int"))
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("cbucket", "batch_id")
+         .parquet(index))
         if not _exists(spark, findings):
             # First batch: every claim is new, so the batch alone decides them all.
             first = (find_overpayments(batch, prior, excluded, as_of, rule)
@@ -122,7 +130,9 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
         if not touched:
             return
         claims = affected_claims(read_buckets(touched), batch).checkpoint(eager=True)
-        homes = (spark.read.parquet(store).select("ClaimID", "bucket")
+        claim_buckets = [r[0] for r in claims.select(
+            F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int")).distinct().collect()]
+        homes = (spark.read.parquet(index).where(F.col("cbucket").isin(claim_buckets))
                  .join(claims, "ClaimID", "left_semi").select("bucket").distinct().collect())
         lines = read_buckets(sorted(set(touched) | {r[0] for r in homes}))
         needed = lines_needed(lines, claims).checkpoint(eager=True)
