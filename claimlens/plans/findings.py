@@ -86,3 +86,30 @@ def findings_publish_by_run(spark: SparkSession, folder: str) -> DataFrame:
     for as_of in (_dt.date(2026, 6, 30), _dt.date(2026, 12, 31), _dt.date(2026, 12, 31)):
         publish_run(spark, find_overpayments(lines, prior, excluded, as_of), table, as_of)
     return spark.table(table).select(*FINDING_COLUMNS)
+
+
+def findings_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Claims flagged in either of two runs: ``change`` is 'new', 'dropped',
+    'changed' (amount or counterpart differs) or 'same', with both runs' amounts
+    and counterparts."""
+    before = earlier.select("CLAIM", F.col("OVPAMT").alias("OVPAMT_before"),
+                            F.col("ReferenceClaim").alias("ReferenceClaim_before"))
+    after = later.select("CLAIM", F.col("OVPAMT").alias("OVPAMT_after"),
+                         F.col("ReferenceClaim").alias("ReferenceClaim_after"))
+    joined = before.join(after, "CLAIM", "full_outer")
+    change = (F.when(F.col("OVPAMT_before").isNull(), F.lit("new"))
+              .when(F.col("OVPAMT_after").isNull(), F.lit("dropped"))
+              .when((F.col("OVPAMT_before") != F.col("OVPAMT_after"))
+                    | ~F.col("ReferenceClaim_before").eqNullSafe(F.col("ReferenceClaim_after")),
+                    F.lit("changed"))
+              .otherwise(F.lit("same")))
+    return joined.select("CLAIM", change.alias("change"), "OVPAMT_before", "OVPAMT_after",
+                         "ReferenceClaim_before", "ReferenceClaim_after")
+
+
+def findings_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
+    """How the year-end run's findings differ from the mid-year run's, per claim."""
+    lines, prior, excluded = (read_table(spark, folder, n)
+                              for n in ("claim_lines", "prior_findings", "excluded_claims"))
+    return findings_changes(find_overpayments(lines, prior, excluded, _dt.date(2026, 6, 30)),
+                            find_overpayments(lines, prior, excluded, _dt.date(2026, 12, 31)))

@@ -102,3 +102,16 @@ def test_command_line_audit_writes_new_folder_only(spark, sf, tmp_path):
     assert written.count() == expected.count()
     with pytest.raises(Exception):
         main(["audit", "--tables", sf, "--as-of", "2026-12-31", "--out", out])
+
+
+def test_findings_since_last_run_matches_reference(spark, data_dir):
+    from claimlens.plans import findings_sql
+
+    from oracle import duck, duck_rows, spark_rows
+
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir, "sf0.001")
+    got = findings.findings_since_last_run(spark, folder)
+    assert spark_rows(got) == duck_rows(duck(folder), findings_sql.FINDINGS_CHANGES_SQL)
+    assert {r.change for r in got.collect()} <= {"new", "dropped", "changed", "same"}
