@@ -170,3 +170,25 @@ def audit_render_comments(spark: SparkSession, folder: str) -> DataFrame:
 def audit_one_per_claim(spark: SparkSession, folder: str) -> DataFrame:
     """One finding per claim, sorted by claim."""
     return A.one_per_claim(A.render_comments(_with_programs(spark, folder), AS_OF))
+
+
+def scenario_catalogue(lines: DataFrame, prior: DataFrame, as_of,
+                       rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """Per scenario (bucket): resolved pairs, distinct claims with a qualifying
+    total after suppression, and their overpaid total, to compare scenarios
+    before enabling one."""
+    resolved = audit_pairs(lines, as_of, rule)
+    totals = A.overpayment_totals(A.suppress_prior(A.pick_counterpart(resolved), prior, rule), rule)
+    pairs = resolved.groupBy("Bucket").agg(F.count(F.lit(1)).alias("pairs"))
+    found = totals.groupBy("Bucket").agg(F.countDistinct("CLAIM").alias("flagged_claims"),
+                                         F.sum("OVPAMT").alias("overpaid"))
+    return (pairs.join(found, "Bucket", "full_outer")
+            .select("Bucket", F.coalesce("pairs", F.lit(0)).alias("pairs"),
+                    F.coalesce("flagged_claims", F.lit(0)).alias("flagged_claims"), "overpaid"))
+
+
+def audit_scenario_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Both scenarios side by side: pairs, flagged claims and overpaid total."""
+    lines, prior, _ = _inputs(spark, folder)
+    rule = DEFAULT_RULE.with_scenarios(*DEFAULT_RULE.scenarios, SAME_REVENUE_OTHER_SERVICE)
+    return scenario_catalogue(lines, prior, AS_OF, rule)

@@ -25,6 +25,7 @@ QUERIES = [
     (P.audit_two_scenarios, S.TWO_SCENARIO_FINDINGS_SQL),
     (P.findings_program_summary, S.FINDINGS_BY_PROGRAM_SQL),
     (P.audit_review_sheet, S.REVIEW_SHEET_SQL),
+    (P.audit_scenario_catalogue, S.SCENARIO_CATALOGUE_SQL),
 ]
 
 
