@@ -118,9 +118,9 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     row, value = words.row[:runs][together], whole[together]
     short = np.flatnonzero((count > 0) & (count < n))
     if len(short):
-        sums = [np.sum(words.hash[b:b + c] * _PLACES[:c], dtype=np.uint64) + _PLACES[-int(c)]
-                for b, c in zip(begin[short], count[short])]
-        row, value = np.concatenate([row, short]), np.concatenate([value, np.array(sums, np.uint64)])
+        sums = np.array([np.sum(words.hash[b:b + c] * _PLACES[:c], dtype=np.uint64)
+                         for b, c in zip(begin[short], count[short])], np.uint64)
+        row, value = np.concatenate([row, short]), np.concatenate([value, sums + _PLACES[-count[short]]])
         order = np.argsort(row, kind="stable")
         row, value = row[order], value[order]
     return row, mixed(value)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontaminate, language, packing, quality
+from claimlens.llm import decontaminate, language, ngram_join, packing, quality
 from claimlens.llm.sampling import remainder_of_id
 from claimlens.sources.tables import read_table
 
@@ -52,3 +52,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.benchmark_hits(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         joined_digest(F.col("hit_items")).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by sharing nine tenths of their three-word sequences."""
+    return ngram_join.similar_components(read_table(spark, folder, "documents"), n=3, percent=90)
