@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for an undirected graph; ``component`` is the smallest
     node id (in the ids' own ordering) of the node's component.
 
@@ -38,7 +37,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
                     "node", "left")
               .select("node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label"))
               .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .select(F.col("dst").alias("node"), "label"))
         lowest = (labels.unionByName(offered).groupBy("node")
@@ -52,7 +51,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
