@@ -38,7 +38,7 @@ _PLACES = mixed(np.arange(1000, 1256, dtype=np.uint64)) | np.uint64(1)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_to(n: int) -> list[np.ndarray]:
+def powers_to(n: int) -> list[np.ndarray]:
     if len(_powers[0]) < n:
         size = max(n, 1 << 21)
         for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
@@ -96,7 +96,7 @@ def split_words(column: pa.Array, separators: np.ndarray) -> Words:
     begins[first] = inside[first]
     ends[last] = inside[last]
     start, stop = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _powers_to(len(data) + 1)
+    up, down = powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
     values = (sums[stop] - sums[start]) * down[start]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontaminate, language, ngram_join, packing, quality
+from claimlens.llm import (decontaminate, language, line_dedup, ngram_join, packing, personal_data,
+                            quality, secret_scan, url_rules, vector_dedup)
 from claimlens.llm.sampling import remainder_of_id
 from claimlens.sources.tables import read_table
 
@@ -57,3 +58,59 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by sharing nine tenths of their three-word sequences."""
     return ngram_join.similar_components(read_table(spark, folder, "documents"), n=3, percent=90)
+
+
+#: host and beginning of the path, and what happens to addresses under it
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's address allowed or blocked."""
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that an earlier document has."""
+    return line_dedup.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.98 or more within their label."""
+    return vector_dedup.vector_links(read_table(spark, folder, "embeddings"), 0.98).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def listed_spans(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """``kind:start:stop`` of each span, comma-joined."""
+    names = F.array(*map(F.lit, kinds))
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(
+        ":", F.get(names, x["kind"]), x["start"].cast("string"), x["stop"].cast("string"))), ",")
+
+
+def count_of_kind(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, counted by kind and listed."""
+    kinds = secret_scan.KINDS
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda x: x["kind"] < 3)
+    return found.select(
+        "doc_id", *[count_of_kind("secrets", k).alias(f"n_{kinds[k]}") for k in range(3)],
+        F.sha2(listed_spans(base, kinds).cast("binary"), 256).alias("base_sha256"),
+        listed_spans(F.col("secrets"), kinds).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, counted by kind and listed."""
+    kinds = personal_data.KINDS
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field(docs)).withColumn(
+        "base", F.filter("findings", lambda x: ~x["added"]))
+    return found.select(
+        "doc_id", *[count_of_kind("base", k).alias(f"n_{name}") for k, name in enumerate(kinds)],
+        F.sha2(listed_spans(F.col("base"), kinds).cast("binary"), 256).alias("base_sha256"),
+        listed_spans(F.col("findings"), kinds).alias("spans"))
