@@ -214,6 +214,12 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """The similar ones of the pairs.  Only the sets that are in a pair are built and moved."""
+        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_key"))
+        sets = docs.mapInArrow(_sets(n, _key_filter(wanted, "set_key")), "set_key bigint, grams array<bigint>")
+        return stored(_similar(pairs, stored(sets.dropDuplicates(["set_key"]), f"{name}_sets"), percent), name)
+
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.mapInArrow(_signatures(n), f"doc_id {kind}, n_shingles bigint, set_key bigint, "
                                     "set_check bigint, block int, counts binary"), "signatures")
@@ -232,10 +238,7 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
         .select(F.least("r.set_key", "c.set_key").alias("src"), F.greatest("r.set_key", "c.set_key").alias("dst"))
         .distinct(), "stars")
 
-    wanted = rows.join(centres.select("gram"), "gram", "left_semi").select("set_key")
-    sets = stored(docs.mapInArrow(_sets(n, _key_filter(wanted, "set_key")), "set_key bigint, grams array<bigint>")
-                  .dropDuplicates(["set_key"]), "sets")
-    links = stored(_similar(stars, sets, percent), "links")
+    links = compared(stars, "links")
     parts = connected_components(links)
 
     # what the comparisons with the centres left apart
@@ -254,7 +257,7 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
              .agg(F.count(F.lit(1)).alias("met"), F.first(F.least("a.need", "b.need")).alias("need"))
              .where("met >= need").select("src", "dst"))
     pairs = stored(pairs.join(stars, ["src", "dst"], "left_anti"), "pairs")
-    more = stored(_similar(pairs, sets, percent), "more")
+    more = compared(pairs, "more")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
 
