@@ -17,6 +17,7 @@ packed as often as they occur.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from claimlens.llm.arrays import bounded
+from claimlens.llm.arrays import bounded, lists
 from claimlens.session import new_work_dir
 
 PIECES = ("doc_id {id}, start bigint, length int, doc_tokens bigint, ids_crc32 bigint, "
@@ -36,11 +37,17 @@ PIECES = ("doc_id {id}, start bigint, length int, doc_tokens bigint, ids_crc32 b
 SHARD_ROWS = 50_000
 
 
+#: letters that have one lower-case form and are not changed by normalisation
+LETTERS = "A-Za-zÀ-ÖØ-öø-įıĲ-ſ"
+MARKS = ".,;:!?"
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins text across white
-    space.  Each distinct word is encoded once and remembered, up to a fixed number."""
+    """Token ids of whole texts from a tokenizer that ignores case and never joins text
+    across white space.  Each distinct word is encoded once, without the marks after it,
+    and remembered, up to a fixed number of words."""
 
-    REMEMBERED = 400_000
+    REMEMBERED = 800_000
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -48,41 +55,50 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        #: how the model's vocabulary spells letters; a word of these alone is looked up directly
+        self.spelled = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
+                        for c in (*range(0x61, 0x7B), *range(0xDF, 0x180)) if chr(c).isalpha() and chr(c).islower()}
 
     def words(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        plain = [word for word in new if word.isascii() and word.isalpha()]
-        model = self.tokenizer.model
-        for word in plain:
-            self.known[word] = np.array([t.id for t in model.tokenize(word.lower())], "<u4").tobytes()
-        other = [word for word in new if not (word.isascii() and word.isalpha())]
+        known, spelled = self.known, self.spelled
+        if len(known) > self.REMEMBERED:
+            known.clear()
+        new = [word for word in words if word not in known]
+        tokenize, other = self.tokenizer.model.tokenize, []
+        for word in new:
+            if word.isascii() and word.isalpha() and word.islower():
+                ids = [t.id for t in tokenize(word)]
+            elif word and all(ord(c) in spelled for c in word):
+                ids = [t.id for t in tokenize(word.translate(spelled))]
+            else:
+                other.append(word)
+                continue
+            known[word] = struct.pack(f"<{len(ids)}I", *ids)
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.known[word] for word in words]
+            known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        return [known[word] for word in words]
 
     def texts(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text closed by ``end_id``, and the texts' bounds."""
         parts = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.string()), ""))
         coded = parts.flatten().dictionary_encode()
-        ids = self.words(coded.dictionary.to_pylist())
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        begins = np.cumsum(sizes) - sizes
+        words = coded.dictionary
+        bare = pc.utf8_rtrim(words, MARKS)
+        plain = pc.match_substring_regex(bare, f"^[{LETTERS}]+$")
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, f"^[{LETTERS}]+", ""), "")
+        pieces = pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(bare), words), marks]).dictionary_encode()
+        ids = [*self.words(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), struct.pack("<I", end_id)]
+        # each word is its letters and its marks; the end mark is the last piece
+        letters, marks = pieces.indices.to_numpy()[:len(words)], pieces.indices.to_numpy()[len(words):]
         word = coded.indices.to_numpy(zero_copy_only=False)
-        size = sizes[word] if len(word) else np.zeros(0, np.int64)
-        ends = np.concatenate([[0], np.cumsum(size)])
         bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        bounds = ends[bounds] + np.arange(len(bounds))
-        out = np.full(bounds[-1], end_id, "<u4")
-        if len(word):
-            row = np.repeat(np.arange(len(texts)), np.diff(parts.offsets.to_numpy()))
-            at = np.arange(ends[-1])
-            shift = np.repeat(row, size)
-            out[at + shift] = flat[np.repeat(begins[word] - ends[:-1], size) + at]
-        return out, bounds
+        place = 2 * np.arange(len(word)) + np.repeat(np.arange(len(texts)), np.diff(bounds))
+        order = np.full(2 * len(word) + len(texts), len(ids) - 1, np.int32)
+        order[place], order[place + 1] = letters[word], marks[word]
+        found = lists(np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids]),
+                      pa.uint32()).take(pa.array(order))
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[2 * bounds + np.arange(len(bounds))].astype(np.int64)
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
