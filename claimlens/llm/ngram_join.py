@@ -203,6 +203,24 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                       ).select("src", "dst")
 
 
+def _with_chance(rows: DataFrame, percent: int) -> DataFrame:
+    """Prefix rows through which a set can still find a partner, with the most central set
+    (``centre``) of their n-gram.
+
+    The n-gram must be shared, and stand early enough for a partner as small as the
+    smallest set that has it.  A set then needs as many such rows as it, or the least
+    demanding set on the same n-gram, asks for.
+    """
+    grams = rows.groupBy("gram").agg(
+        F.min(F.struct("place", "set_key", "size", "need")).alias("centre"), F.min("set_key").alias("low"),
+        F.max("set_key").alias("high"), F.min("size").alias("smallest"), F.min("need").alias("easiest")).where("low < high")
+    early = rows.distinct().join(grams.drop("low", "high"), "gram").where(
+        F.col("place") < F.col("size") - _shared_at_least(F.col("size"), F.col("smallest"), percent) + F.col("need"))
+    met = early.groupBy("set_key").agg(F.count(F.lit(1)).alias("met"))
+    return (early.join(met, "set_key").where(F.col("met") >= F.least("need", "easiest"))
+            .drop("met", "smallest", "easiest"))
+
+
 def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id that can be
     reached over pairs of documents with a similarity of ``percent`` or more."""
@@ -230,26 +248,21 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
            .where("low < high").select("gram"))
     rows = stored(docs.mapInArrow(_prefixes(n, percent, counts, _key_filter(met, "gram")),
                                   "gram bigint, set_key bigint, size int, place int, need int"), "prefixes")
-    centres = (rows.groupBy("gram").agg(F.min(F.struct("place", "set_key", "size", "need")).alias("c"),
-                                        F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-               .where("low < high").select("gram", "c"))
-    stars = stored(rows.alias("r").join(centres, "gram").where(
-        (F.col("r.set_key") != F.col("c.set_key")) & _can_meet("r", "c", percent))
-        .select(F.least("r.set_key", "c.set_key").alias("src"), F.greatest("r.set_key", "c.set_key").alias("dst"))
+    rows = stored(_with_chance(rows, percent), "early")
+    stars = stored(rows.where(F.col("set_key") != F.col("centre.set_key")).alias("r").where(
+        _can_meet("r", "centre", percent))
+        .select(F.least("set_key", "centre.set_key").alias("src"), F.greatest("set_key", "centre.set_key").alias("dst"))
         .distinct(), "stars")
 
     links = compared(stars, "links")
     parts = connected_components(links)
 
     # what the comparisons with the centres left apart
-    apart = (rows.join(parts.withColumnRenamed("node", "set_key"), "set_key", "left")
+    apart = (rows.drop("centre").join(parts.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("part", F.coalesce("component", "set_key")).drop("component"))
-    smallest = apart.groupBy("gram").agg(F.min("size").alias("smallest"))
-    early = apart.join(smallest, "gram").where(
-        F.col("place") < F.col("size") - _shared_at_least(F.col("size"), F.col("smallest"), percent) + F.col("need"))
-    open_grams = (early.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    open_grams = (apart.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("gram"))
-    left = stored(early.join(open_grams, "gram", "left_semi").distinct(), "apart")
+    left = stored(apart.join(open_grams, "gram", "left_semi"), "apart")
     pairs = (left.alias("a").join(left.alias("b"), (F.col("a.gram") == F.col("b.gram"))
                                   & (F.col("a.set_key") < F.col("b.set_key")) & (F.col("a.part") != F.col("b.part"))
                                   & _can_meet("a", "b", percent))
