@@ -30,7 +30,7 @@ from claimlens.rules import DEFAULT_RULE
 from claimlens.sources.declared import publish_view
 from claimlens.session import new_database, new_work_dir
 from claimlens.sources import declared as D
-from claimlens.sources.delimited import load_extract_lines
+from claimlens.sources.delimited import load_extract_lines, report_rejected
 from claimlens.sources.export import export_csv, read_export
 from claimlens.sources.specs import check_spec
 from claimlens.sources.tables import read_table, table_path
@@ -77,7 +77,9 @@ def load_extracts(spark: SparkSession, lines: DataFrame, specs: DataFrame, datab
         rows, verdict = load_extract_lines(part, by_name[table])
         if stop_at:
             stop_at(f"load:{table}")
-        D.replace_table(spark, rows, f"{database}.{table}")
+        report_rejected(verdict)
+        if not verdict.where("status = 'loaded'").isEmpty():  # else the earlier table stays
+            D.replace_table(spark, rows, f"{database}.{table}")
         verdicts.append(verdict)
     out = verdicts[0]
     for v in verdicts[1:]:
@@ -156,7 +158,8 @@ def csv_load_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of the accepted 'adjustments' extract files."""
     lines = read_table(spark, folder, "extract_files").where(F.col("table_name") == "adjustments")
     spec = csv_specs(read_table(spark, folder, "table_specs"))["adjustments"]
-    rows, _ = load_extract_lines(lines, spec)
+    rows, verdicts = load_extract_lines(lines, spec)
+    report_rejected(verdicts)
     return rows
 
 

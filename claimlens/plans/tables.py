@@ -87,8 +87,9 @@ def partition_by_range(spark: SparkSession, folder: str) -> DataFrame:
 def partition_expire(spark: SparkSession, folder: str) -> DataFrame:
     """The run log after day partitions past their 90-day retention are dropped."""
     name, spec = _session_log_table(spark, folder, "session_log_daily", "expire")
+    part = partition_of(spec)
     D.expire_partitions(spark, name, _dt.datetime(2026, 12, 31, tzinfo=UTC),
-                        partition_of(spec)["expiration_ms"])
+                        part["expiration_ms"], part["unit"])
     return D.read_declared(spark, name).select(*SESSION_LOG_COLUMNS)
 
 

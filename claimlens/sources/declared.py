@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,14 +137,45 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _set_labels(spark: SparkSession, name: str, labels: dict) -> None:
+    props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in labels.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+
+
+def restore_table(spark: SparkSession, name: str) -> None:
+    """Bring back a table whose replacement stopped after it was renamed away and before
+    the new one took its name."""
+    if table_exists(spark, name):
+        return
+    database, _, table = name.rpartition(".")
+    found = spark.sql(f"SHOW TABLES {'IN ' + database if database else ''} LIKE '{table}__old_*'").collect()
+    if found:
+        spark.sql(f"ALTER TABLE {database + '.' if database else ''}{found[0]['tableName']} RENAME TO {name}")
+
+
+def _left_over(spark: SparkSession, name: str) -> str | None:
+    """The folder a new table ``name`` would get, if a stopped job left it behind."""
+    database, _, table = name.rpartition(".")
+    home = (spark.sql(f"DESCRIBE DATABASE {database or spark.catalog.currentDatabase()}")
+            .where("info_name = 'Location'").first()["info_value"])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{home.rstrip('/')}/{table.lower()}")
+    there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return path.toString() if there else None
+
+
 def _create(spark: SparkSession, df: DataFrame, name: str, partition_cols: list[str],
-            labels: dict | None, description: str | None) -> None:
-    writer = df.writeTo(name).using("parquet")
-    if partition_cols:
-        writer = writer.partitionedBy(*[F.col(c) for c in partition_cols])
-    for key, value in (labels or {}).items():
-        writer = writer.tableProperty(str(key), str(value))
-    writer.create()
+            labels: dict | None, description: str | None, location: str | None = None) -> None:
+    if location:
+        df.write.partitionBy(*partition_cols).saveAsTable(name, format="parquet", path=location)
+        if labels:
+            _set_labels(spark, name, labels)
+    else:
+        writer = df.writeTo(name).using("parquet")
+        if partition_cols:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_cols])
+        for key, value in (labels or {}).items():
+            writer = writer.tableProperty(str(key), str(value))
+        writer.create()
     if description:
         spark.sql(f"COMMENT ON TABLE {name} IS {_quote(description)}")
 
@@ -167,19 +199,19 @@ def _swap_in(spark: SparkSession, staging: str, name: str, partitioned: bool) ->
 def replace_table(spark: SparkSession, df: DataFrame, name: str,
                   partition_cols: list[str] | None = None, labels: dict | None = None,
                   description: str | None = None) -> None:
-    """Replace a table's rows and schema as a whole: write a staging table, then
-    swap it in.  If the write fails the earlier table is untouched.  A table
-    that does not exist yet is created in place."""
-    if not table_exists(spark, name):
-        try:
-            _create(spark, df, name, partition_cols or [], labels, description)
-        except Exception:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            raise
-        return
+    """Replace a table's rows and schema as a whole: write a staging table under a name
+    of its own, then swap it in.  If the write fails or is stopped at any point the earlier
+    table is untouched, and the next call carries on from there.
+
+    Files that a stopped job left in the table's folder are not touched either: the new
+    table then gets a folder of its own."""
+    restore_table(spark, name)
     staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+    own_folder = table_exists(spark, name) and spark.catalog.getTable(name).tableType == "MANAGED"
+    taken = None if own_folder else _left_over(spark, name)
+    location = f"{taken}-{uuid.uuid4().hex[:8]}" if taken else None
     try:
-        _create(spark, df, staging, partition_cols or [], labels, description)
+        _create(spark, df, staging, partition_cols or [], labels, description, location)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
@@ -253,7 +285,8 @@ def evolve_table(spark: SparkSession, name: str, spec: dict) -> list[str]:
     for key, f in declared.items():
         dtype = field_type(f)
         if key in current:
-            if current[key].dataType != dtype:
+            # nested descriptions and REQUIRED modes are no part of the stored type
+            if current[key].dataType.simpleString().lower() != dtype.simpleString().lower():
                 raise SpecError(f"evolving {name} would change the type of {f['name']}")
             continue
         if str(f.get("mode", "")).upper() == "REQUIRED":
@@ -267,8 +300,7 @@ def evolve_table(spark: SparkSession, name: str, spec: dict) -> list[str]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
     labels = {str(k): str(v) for k, v in (spec.get("labels") or {}).items()}
     if labels and labels != {k: v for k, v in table_properties(spark, name).items() if k in labels}:
-        props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in labels.items())
-        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+        _set_labels(spark, name, labels)
     description = spec.get("description")
     if description and description != spark.catalog.getTable(name).description:
         spark.sql(f"COMMENT ON TABLE {name} IS {_quote(description)}")
@@ -277,24 +309,32 @@ def evolve_table(spark: SparkSession, name: str, spec: dict) -> list[str]:
 
 # ---------------------------------------------------------------------- expiry
 
-def expired_days(days: list[_dt.date], as_of: _dt.datetime, expiration_ms: int) -> list[_dt.date]:
-    """Days whose end plus the retention is at or before ``as_of`` (UTC)."""
+def partition_end(start: _dt.date | _dt.datetime, unit: str) -> _dt.datetime:
+    """When the hour, day, month or year that begins at ``start`` is over (UTC)."""
+    if not isinstance(start, _dt.datetime):
+        start = _dt.datetime.combine(start, _dt.time())
+    start = start.replace(tzinfo=_dt.timezone.utc)
+    if unit == "YEAR":
+        return start.replace(year=start.year + 1)
+    if unit == "MONTH":
+        return start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+    return start + _dt.timedelta(**{"DAY": {"days": 1}, "HOUR": {"hours": 1}}[unit])
+
+
+def expired_days(days: list, as_of: _dt.datetime, expiration_ms: int, unit: str = "DAY") -> list:
+    """Partitions whose end plus the retention is at or before ``as_of`` (UTC)."""
     keep_for = _dt.timedelta(milliseconds=expiration_ms)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=_dt.timezone.utc)
-    out = []
-    for day in days:
-        end = _dt.datetime.combine(day + _dt.timedelta(days=1), _dt.time(), _dt.timezone.utc)
-        if end + keep_for <= as_of:
-            out.append(day)
-    return out
+    return [day for day in days if partition_end(day, unit) + keep_for <= as_of]
 
 
 def expire_partitions(spark: SparkSession, name: str, as_of: _dt.datetime,
-                      expiration_ms: int) -> list[_dt.date]:
-    """Drop the day partitions of a table that are past their retention.
+                      expiration_ms: int, unit: str = "DAY") -> list:
+    """Drop the time partitions of a table that are past their retention.  ``unit`` is
+    the definition's: HOUR, DAY, MONTH or YEAR.
 
-    Only the partition list (one entry per day, catalog metadata) reaches the
+    Only the partition list (one entry per partition, catalog metadata) reaches the
     driver; dropping a partition of a managed table removes its files.
     """
     listed = [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
@@ -302,10 +342,12 @@ def expire_partitions(spark: SparkSession, name: str, as_of: _dt.datetime,
     for entry in listed:
         key, _, value = entry.partition("=")
         if key == PARTITION_DAY and value and value != "__HIVE_DEFAULT_PARTITION__":
-            days.append(_dt.date.fromisoformat(value))
-    gone = expired_days(days, as_of, expiration_ms)
+            kind = _dt.datetime if unit == "HOUR" else _dt.date
+            days.append(kind.fromisoformat(unquote(value)))
+    gone = expired_days(days, as_of, expiration_ms, unit)
     if gone:
-        specs = ", ".join(f"PARTITION ({PARTITION_DAY} = DATE'{d.isoformat()}')" for d in gone)
+        kind = "TIMESTAMP" if unit == "HOUR" else "DATE"
+        specs = ", ".join(f"PARTITION ({PARTITION_DAY} = {kind}'{d}')" for d in gone)
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
     return gone
 
@@ -324,22 +366,23 @@ def read_time_range(spark: SparkSession, name: str, field: str, start: _dt.datet
             .drop(PARTITION_DAY))
 
 
-def first_retained_day(as_of: _dt.datetime, expiration_ms: int) -> _dt.date:
-    """The first UTC day still within retention at ``as_of``: day D is kept while
-    the end of D plus the retention is after ``as_of``."""
+def first_retained_day(as_of: _dt.datetime, expiration_ms: int, unit: str = "DAY") -> _dt.date | _dt.datetime:
+    """The first partition still within retention at ``as_of`` (UTC): the one that the
+    moment ``as_of`` less the retention falls in has not ended before it."""
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=_dt.timezone.utc)
-    latest_expired = as_of.astimezone(_dt.timezone.utc) - _dt.timedelta(
-        milliseconds=expiration_ms) - _dt.timedelta(days=1)
-    return latest_expired.date() + _dt.timedelta(days=1)
+    moment = as_of.astimezone(_dt.timezone.utc) - _dt.timedelta(milliseconds=expiration_ms)
+    if unit == "HOUR":
+        return moment.replace(minute=0, second=0, microsecond=0)
+    return {"DAY": moment, "MONTH": moment.replace(day=1), "YEAR": moment.replace(month=1, day=1)}[unit].date()
 
 
 def read_retained(spark: SparkSession, name: str, as_of: _dt.datetime,
-                  expiration_ms: int) -> DataFrame:
-    """Rows of a day-partitioned table whose day is still within its retention
-    at ``as_of``: expired days are skipped on read even before they are dropped."""
+                  expiration_ms: int, unit: str = "DAY") -> DataFrame:
+    """Rows of a time-partitioned table whose partition is still within its retention
+    at ``as_of``: expired ones are skipped on read even before they are dropped."""
     return (spark.table(name)
-            .where(F.col(PARTITION_DAY) >= F.lit(first_retained_day(as_of, expiration_ms)))
+            .where(F.col(PARTITION_DAY) >= F.lit(first_retained_day(as_of, expiration_ms, unit)))
             .drop(PARTITION_DAY))
 
 

@@ -4,14 +4,14 @@ A new line can only create or remove pairs inside its own *match group* (the
 member, provider, affiliation, service day, claim type, type of service and
 revenue code that a pair must share).  So each batch:
 
-1. appends its lines to a line store partitioned by a member/provider bucket
-   and the batch id (a replay overwrites its own partitions);
+1. appends its lines to a line store partitioned by a member/provider bucket,
+   the month of service and the batch id (a replay overwrites its own partitions);
 2. finds the *affected claims*: claims with a line in a group the batch
    touched, plus the batch's own claims (their programmes may change), reading
-   only the buckets the batch touched;
+   only the buckets and months the batch touched;
 3. re-runs the audit over just the lines those claims need (every line of the
-   groups they take part in, and all their own lines, read from the buckets
-   that hold them), which is enough to decide their pairs, mirrors, greatest
+   groups they take part in, and all their own lines, read from the buckets and
+   months that hold them), which is enough to decide their pairs, mirrors, greatest
    counterpart, totals and programmes;
 4. rewrites only the findings buckets (a hash of the claim) that hold
    affected claims: their rows are replaced, every other claim's row is kept.
@@ -55,6 +55,13 @@ def store_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("MemberID", "ProviderID"), F.lit(buckets)).cast("int")
 
 
+def service_month() -> Column:
+    """Month of a line's first service day as yyyymm, 0 without one.  A match group shares
+    its service day, so it lies in one month."""
+    day = F.col("ServiceBeginDate")
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
+
+
 def finding_bucket(buckets: int) -> Column:
     """Bucket of a finding in the findings store: a hash of its claim."""
     return F.pmod(F.xxhash64("CLAIM"), F.lit(buckets)).cast("int")
@@ -91,10 +98,10 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
     """Maintain the findings store ``findings`` (Parquet, partitioned by a hash
     bucket of the claim) as lines stream in.
 
-    Lines are stored partitioned by ``store_bucket`` and batch id, and a small
-    index of (claim, line bucket) pairs, partitioned by a hash of the claim,
-    is kept at ``claim_index`` (by default beside the store).  A batch reads
-    only the line buckets it touched and those holding its affected claims'
+    Lines are stored partitioned by ``store_bucket``, ``service_month`` and batch
+    id, and a small index of each claim's buckets and months, partitioned by a hash
+    of the claim, is kept at ``claim_index`` (by default beside the store).  A batch
+    reads only the buckets and months it touched and those holding its affected claims'
     lines (looked up in the index partitions of those claims), never the whole
     store, and rewrites only the finding buckets of its affected claims.
     Choose ``buckets`` so one bucket is a few times the size of a batch's
@@ -106,35 +113,40 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
     columns = stream.columns
     index = claim_index or f"{store.rstrip('/')}_claims"
 
-    def read_buckets(ids: list[int]) -> DataFrame:
-        return spark.read.parquet(store).where(F.col("bucket").isin(ids)).select(*columns)
+    def read_places(places: set[tuple[int, int]]) -> DataFrame:
+        months: dict[int, list[int]] = {}
+        for bucket, month in sorted(places):
+            months.setdefault(month, []).append(bucket)
+        wanted = F.lit(False)
+        for month, ids in months.items():
+            wanted = wanted | ((F.col("month") == month) & F.col("bucket").isin(ids))
+        return spark.read.parquet(store).where(wanted).select(*columns)
+
+    if not _exists(spark, findings):
+        none = find_overpayments(spark.createDataFrame([], stream.schema), prior, excluded, as_of, rule)
+        _write_finding_buckets(spark, none.select(*FINDING_COLUMNS).withColumn(
+            "fbucket", finding_bucket(finding_buckets)), findings, [0])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("bucket", store_bucket(buckets))
-        (D.lay_out(keyed.withColumn("batch_id", F.lit(batch_id)), ["bucket"], ["ClaimID"])
+        keyed = batch.withColumns({"bucket": store_bucket(buckets), "month": service_month()})
+        (D.lay_out(keyed.withColumn("batch_id", F.lit(batch_id)), ["bucket", "month"], ["ClaimID"])
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "month", "batch_id")
          .parquet(store))
-        (keyed.select("ClaimID", "bucket").distinct()
+        (keyed.select("ClaimID", "bucket", "month").distinct()
          .withColumn("cbucket", F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int"))
          .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("cbucket", "batch_id")
          .parquet(index))
-        if not _exists(spark, findings):
-            # First batch: every claim is new, so the batch alone decides them all.
-            first = (find_overpayments(batch, prior, excluded, as_of, rule)
-                     .select(*FINDING_COLUMNS).withColumn("fbucket", finding_bucket(finding_buckets)))
-            _write_finding_buckets(spark, first.checkpoint(eager=True), findings, [])
-            return
-        touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        touched = {tuple(r) for r in keyed.select("bucket", "month").distinct().collect()}
         if not touched:
             return
-        claims = affected_claims(read_buckets(touched), batch).checkpoint(eager=True)
+        claims = affected_claims(read_places(touched), batch).checkpoint(eager=True)
         claim_buckets = [r[0] for r in claims.select(
             F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int")).distinct().collect()]
         homes = (spark.read.parquet(index).where(F.col("cbucket").isin(claim_buckets))
-                 .join(claims, "ClaimID", "left_semi").select("bucket").distinct().collect())
-        lines = read_buckets(sorted(set(touched) | {r[0] for r in homes}))
+                 .join(claims, "ClaimID", "left_semi").select("bucket", "month").distinct().collect())
+        lines = read_places(touched | {tuple(r) for r in homes})
         needed = lines_needed(lines, claims).checkpoint(eager=True)
         as_claims = claims.withColumnRenamed("ClaimID", "CLAIM")
         fresh = (find_overpayments(needed, prior, excluded, as_of, rule)
