@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGNMENT = (r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
-ACCESS_KEY = r"AKIA[A-Z0-9]+"
-HEXADECIMAL = r"[0-9a-f]+"
+ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
+HEXADECIMAL = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
@@ -97,8 +97,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ``kind`` is a place in KINDS.  A column of that name is replaced."""
     text = F.coalesce("text", F.lit(""))
     checks = ((ASSIGNMENT, lambda m: F.char_length(F.regexp_extract(m, ASSIGNMENT, 2)) >= 12),
-              (ACCESS_KEY, lambda m: F.char_length(m) >= 18), (HEXADECIMAL, lambda m: F.char_length(m) >= 16),
-              (RANDOM_RUN, _looks_random))
+              (ACCESS_KEY, lambda m: F.lit(True)), (HEXADECIMAL, lambda m: F.lit(True)), (RANDOM_RUN, _looks_random))
     names = [f"_{kind}" for kind in KINDS]
     found = docs.drop("secrets").withColumns({name: _spans(text, *check) for name, check in zip(names, checks)})
     known = F.concat(*names[:3])
