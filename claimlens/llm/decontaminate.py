@@ -110,9 +110,11 @@ class PassageAutomaton:
 
 def _runs(flags: np.ndarray, row: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
     """Stretches of at least ``least`` set flags within one row."""
+    if not len(flags):
+        return
     breaks = np.flatnonzero(np.diff(np.where(flags, row, -1 - np.arange(len(row))))) + 1
     edges = np.concatenate([[0], breaks, [len(flags)]])
-    keep = (np.diff(edges) >= least) & flags[np.minimum(edges[:-1], max(len(flags) - 1, 0))]
+    keep = (np.diff(edges) >= least) & flags[edges[:-1]]
     yield from zip(edges[:-1][keep].tolist(), edges[1:][keep].tolist())
 
 
