@@ -68,13 +68,17 @@ def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(found[0] / scale), float(found[1])
 
 
-def fit_quality(labelled: DataFrame, label: str = "quality", per_label: int = 1000,
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 1000,
                 dictionary_bytes: int = 65_536, sample_chars: int = 8_192) -> CompressionScore:
-    """Learn from about ``per_label`` texts of each label, each shown by at most
-    ``sample_chars`` characters.  Three in four build the dictionaries, the rest the curve."""
-    sample = sample_by_label(
-        labelled.where(F.length("text") > 0).select("doc_id", F.substring("text", 1, sample_chars).alias("text"), label),
-        label, "doc_id", per_label)
+    """Learn from the texts of about ``per_label`` ids of each label in ``labels``, each shown by
+    at most ``sample_chars`` characters.  Three in four build the dictionaries, the rest the curve.
+
+    The ids are chosen first and sent to the texts, so no text is moved but those learned from.
+    """
+    chosen = sample_by_label(labels.select("doc_id", label), label, "doc_id", per_label).distinct()
+    sample = (docs.where(F.length("text") > 0)
+              .select("doc_id", F.substring("text", 1, sample_chars).alias("text"))
+              .join(F.broadcast(chosen), "doc_id"))
     rows = [(r["text"], int(r[label])) for r in sample.orderBy(F.xxhash64("doc_id"), "text").collect()]
     held = rows[::4]
     contents = []

@@ -20,10 +20,9 @@ def joined_digest(items: Column) -> Column:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learned from the labels of two thirds of the ids."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", "text", (remainder_of_id("doc_id", 3) == 1).alias("held_out"))
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.fit_quality(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    held = remainder_of_id("doc_id", 3) == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held.alias("held_out"))
+    model = quality.fit_quality(docs, read_table(spark, folder, "labels").where(~held))
     return quality.score_quality(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
