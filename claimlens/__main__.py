@@ -22,7 +22,7 @@ import inspect
 import sys
 
 # Modules whose (spark, folder) functions are the stored queries.
-QUERY_MODULES = ("audit", "analytics", "bundle", "findings", "routines", "sql_forms", "streams",
+QUERY_MODULES = ("audit", "analytics", "bundle", "findings", "followup", "routines", "sql_forms", "streams",
                  "tables")
 
 
