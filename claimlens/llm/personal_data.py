@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.arrays import bounded
-from claimlens.llm.sampling import sample_by_label
+from claimlens.llm.sampling import place_by_hash
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -196,9 +196,9 @@ def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
 def fit_field(docs: DataFrame, texts: int = 1500, around: int = 60) -> SpanField:
     """Learn from about ``texts`` texts that hold digits or an @, chosen by a hash of the doc_id.
     Of each, the surroundings of at most eight such places are looked at."""
-    near = docs.select("doc_id", "text", F.lit("any").alias("group")).where(F.col("text").rlike("[0-9@]"))
+    near = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     parts = F.slice(F.regexp_extract_all("text", F.lit(rf"(?s).{{0,{around}}}[0-9@].{{0,{around}}}"), F.lit(0)), 1, 8)
-    rows = sample_by_label(near, "group", "doc_id", texts).select(parts.alias("parts")).distinct().collect()
+    rows = near.where(place_by_hash("doc_id") < texts / max(near.count(), 1)).select(parts.alias("parts")).distinct().collect()
     examples = []
     for part in sorted({part for row in rows for part in row["parts"]}):
         # the cut may have split a token at either end
