@@ -32,6 +32,8 @@ from claimlens.session import new_work_dir
 
 #: n-gram counters, and bits of the filters that keep rows without a partner at home
 COUNTERS, FILTER_BITS = 1 << 20, 1 << 25
+#: where in a key the filters' two bit numbers begin
+FILTER_SHIFTS = (20, 39)
 COUNTER_BLOCKS = 64
 LONGEST_NEED = 4
 
@@ -54,22 +56,46 @@ def set_keys(values: np.ndarray, begin: np.ndarray, end: np.ndarray, salt: int)
     return (sums[end] - sums[begin]).view(np.int64)
 
 
+def parities(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """A bitmap of each set in which every n-gram flips one bit.  It has the first power of
+    two bits, 64 or more, that is not below the set's size."""
+    size = end - begin
+    bits = np.left_shift(1, np.ceil(np.log2(np.maximum(size, 64))).astype(np.int64))
+    first = np.cumsum(bits) - bits
+    place = (values >> np.uint64(32)).astype(np.int64) & np.repeat(bits - 1, size)
+    flips = np.bincount(np.repeat(first, size) + place, minlength=int(bits.sum())) & 1
+    offsets = np.append(first, bits.sum()) // 8
+    return pa.Array.from_buffers(pa.binary(), len(size), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.packbits(flips.astype(bool), bitorder="little"))])
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of n-grams that two sets differ by at least, from their bitmaps.  The larger
+    bitmap is folded to the size of the other first, as if it had been made with fewer bits."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    while len(x) != len(y):
+        if len(x) < len(y):
+            x, y = y, x
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _signatures(n: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, names = np.zeros(COUNTERS, np.int64), None
         for batch in bounded(batches):
             values, begin, end = distinct_shingles(batch.column("text"), n)
             counts += np.bincount((values & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-            names = ["doc_id", "n_shingles", "set_key", "set_check", "block", "counts"]
+            names = ["doc_id", "n_shingles", "set_key", "set_check", "parity", "block", "counts"]
             doc = batch.column("doc_id")
             yield pa.RecordBatch.from_arrays(
                 [doc, pa.array(end - begin), pa.array(set_keys(values, begin, end, 1)),
-                 pa.array(set_keys(values, begin, end, 2)),
+                 pa.array(set_keys(values, begin, end, 2)), parities(values, begin, end),
                  pa.nulls(len(doc), pa.int32()), pa.nulls(len(doc), pa.binary())], names=names)
         if names:
             none = pa.nulls(COUNTER_BLOCKS, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(COUNTER_BLOCKS, doc.type), none, none, none,
+                [pa.nulls(COUNTER_BLOCKS, doc.type), none, none, none, pa.nulls(COUNTER_BLOCKS, pa.binary()),
                  pa.array(range(COUNTER_BLOCKS), pa.int32()),
                  pa.array([x.tobytes() for x in counts.reshape(COUNTER_BLOCKS, -1)], pa.binary())], names=names)
     return sign
@@ -94,11 +120,12 @@ def _counter_table(signed: DataFrame) -> np.ndarray:
 
 
 def _key_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size with a bit for each key.  What it lets through by chance is
-    dropped by the joins that follow."""
-    bit = F.col(column).bitwiseAND(FILTER_BITS - 1)
-    words = (keys.select(F.shiftright(bit, 6).alias("word"),
-                         F.expr(f"shiftleft(1L, CAST({column} & 63 AS INT))").alias("bit"))
+    """A bitmap of fixed size with two bits for each key, taken from those parts of it that
+    the counters don't use.  What it lets through by chance is dropped by the joins that follow."""
+    bits = keys.select(F.explode(F.array(*[
+        F.shiftrightunsigned(column, shift).bitwiseAND(FILTER_BITS - 1) for shift in FILTER_SHIFTS])).alias("bit"))
+    words = (bits.select(F.shiftright("bit", 6).alias("word"),
+                         F.expr("shiftleft(1L, CAST(bit & 63 AS INT))").alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
@@ -106,9 +133,11 @@ def _key_filter(keys: DataFrame, column: str) -> np.ndarray:
 
 
 def _passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    keys = keys.view(np.uint64)
-    word = table[((keys & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)).astype(np.int64)]
-    return (word >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+    found = np.ones(len(keys), bool)
+    for shift in FILTER_SHIFTS:
+        bit = keys.view(np.uint64) >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)
+        found &= (table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
 
 
 def prefix(values: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
@@ -194,6 +223,17 @@ def _can_meet(a: str, b: str, percent: int) -> Column:
     return (F.col(f"{a}.place") < size_a - least + need) & (F.col(f"{b}.place") < size_b - least + need)
 
 
+def _near_enough(percent: int):
+    """Drop pairs whose bitmaps already show that they differ by too much."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = batch.column("a").to_pylist(), batch.column("b").to_pylist()
+            apart = np.array([least_difference(x["parity"], y["parity"]) for x, y in zip(a, b)], np.int64)
+            total = np.array([x["size"] + y["size"] for x, y in zip(a, b)], np.int64)
+            yield batch.select(["src", "dst"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
+    return judge
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose whole sets reach the similarity."""
     both = (pairs.join(sets.select(F.col("set_key").alias("src"), F.col("grams").alias("a")), "src")
@@ -233,15 +273,21 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
         return spark.read.parquet(f"{folder}/{name}")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """The similar ones of the pairs.  Only the sets that are in a pair are built and moved."""
+        """The similar ones of the pairs.  Only the sets of pairs that may be similar by their
+        bitmaps are built and moved."""
+        pairs = (pairs.join(bitmaps.select(F.col("set_key").alias("src"), F.col("bitmap").alias("a")), "src")
+                 .join(bitmaps.select(F.col("set_key").alias("dst"), F.col("bitmap").alias("b")), "dst"))
+        pairs = stored(pairs.mapInArrow(_near_enough(percent), "src bigint, dst bigint"), f"{name}_near")
         wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_key"))
         sets = docs.mapInArrow(_sets(n, _key_filter(wanted, "set_key")), "set_key bigint, grams array<bigint>")
         return stored(_similar(pairs, stored(sets.dropDuplicates(["set_key"]), f"{name}_sets"), percent), name)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = stored(docs.mapInArrow(_signatures(n), f"doc_id {kind}, n_shingles bigint, set_key bigint, "
-                                    "set_check bigint, block int, counts binary"), "signatures")
+                                    "set_check bigint, parity binary, block int, counts binary"), "signatures")
     counts = _counter_table(signed)
+    bitmaps = (signed.where("n_shingles > 0").select("set_key", F.struct(F.col("n_shingles").alias("size"), "parity")
+                                                     .alias("bitmap")).dropDuplicates(["set_key"]))
 
     grams = docs.mapInArrow(_prefixes(n, percent, counts, None), "gram bigint, set_key bigint")
     met = (grams.groupBy("gram").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
