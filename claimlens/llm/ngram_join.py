@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.arrays import WHITE_SPACE, bounded, lists, mixed, shingles, split_words
@@ -261,6 +261,23 @@ def _with_chance(rows: DataFrame, percent: int) -> DataFrame:
             .drop("met", "smallest", "easiest"))
 
 
+def _meetings(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) of sets in different parts that may share as many prefix n-grams as
+    the less demanding of the two asks for.
+
+    Sets that share ``need`` n-grams also share one that is, in both, not among the
+    ``need - 1`` commonest.  So these are left out, and the n-grams that most sets have in
+    common bring few sets together.
+    """
+    own = rows.where("rank >= need").withColumn("asked", F.col("need")).alias("a")
+    any_up_to_own = rows.withColumn("asked", F.explode(F.sequence(F.lit(1), F.least("need", "rank")))).alias("b")
+    met = own.join(any_up_to_own, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.asked") == F.col("b.asked"))
+                   & (F.col("a.part") != F.col("b.part")) & _can_meet("a", "b", percent)
+                   & ((F.col("b.need") > F.col("a.need")) | (F.col("a.set_key") < F.col("b.set_key"))))
+    return met.select(F.least("a.set_key", "b.set_key").alias("src"),
+                      F.greatest("a.set_key", "b.set_key").alias("dst")).distinct()
+
+
 def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id that can be
     reached over pairs of documents with a similarity of ``percent`` or more."""
@@ -306,16 +323,12 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     # what the comparisons with the centres left apart
     apart = (rows.drop("centre").join(parts.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("part", F.coalesce("component", "set_key")).drop("component"))
-    open_grams = (apart.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                  .where("low < high").select("gram"))
-    left = stored(apart.join(open_grams, "gram", "left_semi"), "apart")
-    pairs = (left.alias("a").join(left.alias("b"), (F.col("a.gram") == F.col("b.gram"))
-                                  & (F.col("a.set_key") < F.col("b.set_key")) & (F.col("a.part") != F.col("b.part"))
-                                  & _can_meet("a", "b", percent))
-             .groupBy(F.col("a.set_key").alias("src"), F.col("b.set_key").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("met"), F.first(F.least("a.need", "b.need")).alias("need"))
-             .where("met >= need").select("src", "dst"))
-    pairs = stored(pairs.join(stars, ["src", "dst"], "left_anti"), "pairs")
+    open_grams = (apart.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                            F.count(F.lit(1)).alias("holders")).where("low < high"))
+    commonest_first = Window.partitionBy("set_key").orderBy(F.desc("holders"), "gram")
+    left = stored(apart.join(open_grams.drop("low", "high"), "gram")
+                  .withColumn("rank", F.row_number().over(commonest_first)).drop("holders"), "apart")
+    pairs = stored(_meetings(left, percent).join(stars, ["src", "dst"], "left_anti"), "pairs")
     more = compared(pairs, "more")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
