@@ -27,8 +27,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 RANDOM_RUN = r"[A-Za-z0-9+/_=-]{20,}"
-#: character classes of runs, first match counts, with the entropy (bits a character) from which a window looks random
-CLASS_LIMITS = ((r"^[0-9]+$", 99.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z_=-]+$", 99.0), (r"^[A-Z0-9]+$", 3.6), (r".", 3.8))
+#: character classes of runs, first match counts, with the entropy (bits a character) from which a window looks random;
+#: digits alone are never judged, and long words in letters alone come close to random ones, so their limit is high
+CLASS_LIMITS = ((r"^[0-9]+$", 99.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z_=-]+$", 4.0), (r"^[A-Z0-9]+$", 3.6), (r".", 3.8))
 #: runs that are no secrets: UUIDs, examples, paths of words.  A path ends in a word, with a short number at most, or in
 #: a number, and has no capitals in a row: a word before a separator is also how many keys begin
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder|xxxx|0000",
