@@ -2,10 +2,10 @@
 
 Strict patterns find the usual forms.  A semi-Markov conditional random field adds
 forms that the patterns miss, such as phone numbers without a country code.  It
-scores whole spans of up to four tokens by their shape, and one pass of dynamic
+scores whole spans of up to seven tokens by their shape, and one pass of dynamic
 programming over neighbouring tokens chooses boundaries and kinds together.  It
 learns from what the patterns find in a bounded sample of texts, once as written
-and once rewritten into other usual forms.
+and twice rewritten into other usual forms.
 
 Offsets count characters from 0, ends are exclusive.  What the patterns find always
 stays; the field only adds spans that touch none of it.  NULL and empty texts have
@@ -33,12 +33,14 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: phone numbers in pairs, which the strict patterns miss without a +
+PAIRS = re.compile(r"(?<![0-9])(00\x20?33\x20|0)[0-9]([\x20.][0-9]{2}){4}(?![0-9])")
 
 Span = tuple[int, int, int]  # kind, start, stop
 
 #: forms of numbers that are no personal data, shown to the field as such
 ORDINARY = ("2024-01-05", "05.01.2024", "2.0.1", "10.4.2", "10:30", "1999-2004", "1,250.00", "3.14159", "250 000",
-            "12/31/2026", "2026-12-31 23:59:59", "100-200-300", "555-0", "1.2.3-4")
+            "12/31/2026", "2026-12-31 23:59:59", "100-200-300", "555-0", "1.2.3-4", "12 15 18 21 24", "10 20 30 40 50 60")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -71,7 +73,8 @@ def pattern_spans(text: str) -> list[Span]:
 class SpanField:
     """Semi-Markov conditional random field over runs of tokens that hold digits or an @."""
 
-    TOKENS, CHARACTERS = 4, 64
+    #: a number in pairs after 00 and the country code has seven tokens
+    TOKENS, CHARACTERS = 7, 64
     TRIM = ".,;:!?\"'<>"
 
     def __init__(self) -> None:
@@ -105,6 +108,7 @@ class SpanField:
         shape = re.sub("[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", span))
         groups = "-".join(str(min(len(x), 9)) for x in re.findall("[0-9]+", span)[:8])
         return ["any", f"digits {min(len(digits), 20)}", f"shape {shape[:24]}", f"groups {groups}",
+                f"zero {digits[:1] == '0'} {groups}",
                 f"letters {bool(re.search(r'[^\W\d_]', span))}", f"at {span.count('@')}", f"dots {min(span.count('.'), 4)}",
                 f"luhn {len(digits) >= 13 and passes_luhn(digits)}",
                 f"bytes {span.count('.') == 3 and all(x.isdigit() and len(x) < 4 and int(x) < 256 for x in span.split('.'))}"]
@@ -177,8 +181,9 @@ class SpanField:
                             self.weights[f] = self.weights.get(f, 0) * 0.9999 + rate / (1 + epoch / 4) * slope
 
 
-def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
-    """The text with its phone numbers in national forms, and where everything is then."""
+def rewritten(text: str, spans: list[Span], in_pairs: bool = False) -> tuple[str, list[Span]]:
+    """The text with its phone numbers in national forms, of three, three and four digits or
+    of pairs, and where everything is then."""
     out, found, at = "", [], 0
     for kind, start, stop in sorted(spans, key=lambda x: x[1]):
         if start < at:
@@ -186,7 +191,12 @@ def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
         value, digits = text[start:stop], _digits(text[start:stop])
         if kind == 3 and len(digits) >= 10:
             a, b, c = digits[-10:-7], digits[-7:-4], digits[-4:]
-            value = (f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}")[int(digits[-1]) % 3]
+            forms = (f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}")
+            if in_pairs:
+                one, pairs = digits[-9], re.findall("..", digits[-8:])
+                forms = (" ".join([f"0{one}", *pairs]), ".".join([f"0{one}", *pairs]),
+                         " ".join(["0033", one, *pairs]), " ".join(["00", "33", one, *pairs]))
+            value = forms[int(digits[-2:] if in_pairs else digits[-1]) % len(forms)]
         out += text[at:start]
         found.append((kind, len(out), len(out) + len(value)))
         out, at = out + value, stop
@@ -204,7 +214,9 @@ def fit_field(docs: DataFrame, texts: int = 1500, around: int = 60) -> SpanField
         # the cut may have split a token at either end
         text = re.sub(r"^\S*\s|\s\S*$", " ", part)
         spans = pattern_spans(text)
-        examples += [(text, spans), rewritten(text, spans)]
+        if any(all(stop <= m.start() or m.end() <= start for _, start, stop in spans) for m in PAIRS.finditer(text)):
+            continue  # would teach that such a number is no personal data
+        examples += [(text, spans), rewritten(text, spans), rewritten(text, spans, in_pairs=True)]
     field = SpanField()
     field.train(examples + [(text, []) for text in ORDINARY] * (1 + len(examples) // 200))
     return field
