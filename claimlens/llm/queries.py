@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import (decontaminate, language, line_dedup, ngram_join, packing, personal_data,
-                            quality, secret_scan, url_rules, vector_dedup)
+                            quality, secret_scan, url_rules, vector_dedup, whitening)
 from claimlens.llm.sampling import remainder_of_id
 from claimlens.sources.tables import read_table
 
@@ -113,3 +113,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count_of_kind("base", k).alias(f"n_{name}") for k, name in enumerate(kinds)],
         F.sha2(listed_spans(F.col("base"), kinds).cast("binary"), 256).alias("base_sha256"),
         listed_spans(F.col("findings"), kinds).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector turned to the eight leading directions of the table, one row for each."""
+    rows, fitted = whitening.whiten_table(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    error = whitening.identity_error(rows, len(fitted.explained))
+    explained = F.array(*[F.lit(float(x)) for x in fitted.explained]).cast("array<double>")
+    return (rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fitted.rows).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
