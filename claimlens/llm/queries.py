@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import (decontaminate, language, line_dedup, ngram_join, packing, personal_data,
-                            quality, secret_scan, url_rules, vector_dedup, whitening)
+                            quality, secret_scan, url_rules, vector_dedup, warc, whitening)
 from claimlens.llm.sampling import remainder_of_id
+from claimlens.session import new_work_dir
 from claimlens.sources.tables import read_table
 
 
@@ -123,3 +124,12 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return (rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fitted.rows).cast("long").alias("n"),
                     "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to archives, and each record as the archives have it."""
+    archives = new_work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select(
+        F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
