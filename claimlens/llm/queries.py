@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import (decontaminate, language, line_dedup, ngram_join, packing, personal_data,
+from claimlens.llm import (conversation_repair, decontaminate, language, line_dedup, ngram_join, packing, personal_data,
                             quality, secret_scan, url_rules, vector_dedup, warc, whitening)
 from claimlens.llm.sampling import remainder_of_id
 from claimlens.session import new_work_dir
@@ -133,3 +133,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, archives).select(
         F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """One row for each conversation of ``turns``: its faults, the cheapest repair and the repaired turns' digest."""
+    figures, repaired = conversation_repair.repair_conversations(turns)
+    digests = conversation_repair.conversation_digests(repaired).withColumnRenamed("conv_id", "_id")
+    return figures.join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
