@@ -78,11 +78,12 @@ def normalize_lines(lines: Column) -> Column:
     return F.transform(lines, normalize_line)
 
 
-def claim_records(docs: DataFrame, body: str = "body") -> DataFrame:
+def claim_records(docs: DataFrame, body: str = "body", keep: list[str] = ()) -> DataFrame:
     """Nested claim documents normalised to the declared claim-record shape:
     record_id, claim, member (dob as date), diagnoses and lines as lists,
-    tags and notes.  Fields outside that shape are dropped."""
-    parsed = docs.select("record_id", parse_claim_body(body).alias("d"))
+    tags and notes, then the columns of ``docs`` named in ``keep``.  Fields outside
+    that shape are dropped."""
+    parsed = docs.select("record_id", parse_claim_body(body).alias("d"), *keep)
     member = F.when(F.col("d.member").isNull(), F.lit(None)).otherwise(F.struct(
         F.col("d.member.id").alias("id"), F.col("d.member.plan").alias("plan"),
         F.try_to_date(F.col("d.member.dob")).alias("dob")))
@@ -90,7 +91,7 @@ def claim_records(docs: DataFrame, body: str = "body") -> DataFrame:
         "record_id", F.col("d.claim").alias("claim"), member.alias("member"),
         digit_map_entries(F.col("d.diagnoses")).alias("diagnoses"),
         normalize_lines(F.col("d.lines")).alias("lines"), F.col("d.tags").alias("tags"),
-        F.col("d.notes").alias("notes"))
+        F.col("d.notes").alias("notes"), *keep)
 
 
 def claim_lines_of(docs: DataFrame, body: str = "body") -> DataFrame:

@@ -196,3 +196,32 @@ def audit_cte_query(cte: str, columns: str = "*", as_of=_dt.date(2026, 12, 31),
                     rule: AuditRule = DEFAULT_RULE) -> str:
     """Select from one step of the audit."""
     return audit_ctes(as_of, rule) + f"SELECT {columns} FROM {cte}"
+
+
+# ---------------------------------------------------------------- review sheet
+
+#: claim attributes that reviewers compare, and their names on the sheet
+REVIEWED = {"ProviderID": "ProviderID", "AffiliationID": "AffiliationID", "ParNonPar": "ParNonPar",
+            "DischargeStatus": "DischargeStatus", "BillType": "BillType", "TOS": "TOS", "PlaceOfService": "POS",
+            "DRG_Num": "DRG_Num", "AdmitDate": "AdmitDate", "DischargeDate": "DischargeDate"}
+
+
+def review_select() -> str:
+    """Findings with the attributes of both claims, selected from the step ``rendered``.  The lines become one row for
+    each claim (and network status, on the flagged side) before anything is joined."""
+    flagged = ", ".join(f"MAX({source}) AS {name}" for source, name in REVIEWED.items() if name != "ParNonPar")
+    other = ", ".join(f"MAX({source}) AS ref{name}" for source, name in REVIEWED.items())
+    attributes = [f"MAX(flagged.{name}) AS {name}" if name != "ParNonPar" else "flagged.ParNonPar" for name in REVIEWED.values()]
+    attributes += [f"MAX(other.ref{name}) AS ref{name}" for name in REVIEWED.values()]
+    finding = [f"rendered.{name}" for name in (
+        "CLAIM", "OVPAMT", "LETTERCOMMENT", "INTERNALCOMMENT", "Status", "USERID", "VENDORNAME", "ALGOID", "IDDATE")]
+    finding += ["MAX(rendered.ReferenceClaim) AS ReferenceClaim", "rendered.AdjustmentCOMMENT", "rendered.ProgramName"]
+    codes = [f"rendered.{name}" for name in ("Revenue_Code", "refRevenue_Code", "HCPC_CODE", "refHCPC_CODE")]
+    return f"""
+SELECT {", ".join(finding + attributes + codes)}
+FROM rendered
+INNER JOIN (SELECT ClaimID, ParNonPar, {flagged} FROM claim_lines GROUP BY ClaimID, ParNonPar) AS flagged
+  ON rendered.CLAIM = flagged.ClaimID
+LEFT JOIN (SELECT ClaimID, {other} FROM claim_lines GROUP BY ClaimID) AS other
+  ON rendered.ReferenceClaim = other.ClaimID
+GROUP BY ALL ORDER BY CLAIM"""

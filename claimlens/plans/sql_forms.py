@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.plans.audit_view import FINDING_SELECT, audit_ctes, audit_view_sql
+from claimlens.plans.audit_view import FINDING_SELECT, audit_ctes, audit_view_sql, review_select
 from claimlens.plans.routines import run_sql
 from claimlens.rules import DEFAULT_RULE, SAME_REVENUE_OTHER_SERVICE
 from claimlens.sources.tables import read_table
@@ -36,28 +36,6 @@ def _step(spark, folder, select: str, rule=DEFAULT_RULE) -> DataFrame:
     return _run(spark, folder, audit_ctes(rule=rule) + select)
 
 
-REVIEW_SELECT = """
-SELECT f.CLAIM, f.OVPAMT, f.LETTERCOMMENT, f.INTERNALCOMMENT, f.Status, f.USERID, f.VENDORNAME,
-  f.ALGOID, f.IDDATE, MAX(f.ReferenceClaim) AS ReferenceClaim, f.AdjustmentCOMMENT,
-  f.ProgramName, MAX(b.ProviderID) AS ProviderID, MAX(b.AffiliationID) AS AffiliationID,
-  b.ParNonPar, MAX(b.DischargeStatus) AS DischargeStatus, MAX(b.BillType) AS BillType,
-  MAX(b.TOS) AS TOS, MAX(b.PlaceOfService) AS POS, MAX(b.DRG_Num) AS DRG_Num,
-  MAX(b.AdmitDate) AS AdmitDate, MAX(b.DischargeDate) AS DischargeDate,
-  MAX(r.ProviderID) AS refProviderID, MAX(r.AffiliationID) AS refAffiliationID,
-  MAX(r.ParNonPar) AS refParNonPar, MAX(r.DischargeStatus) AS refDischargeStatus,
-  MAX(r.BillType) AS refBillType, MAX(r.TOS) AS refTOS, MAX(r.PlaceOfService) AS refPOS,
-  MAX(r.DRG_Num) AS refDRG_Num, MAX(r.AdmitDate) AS refAdmitDate,
-  MAX(r.DischargeDate) AS refDischargeDate, f.Revenue_Code, f.refRevenue_Code, f.HCPC_CODE,
-  f.refHCPC_CODE
-FROM rendered f
-JOIN claim_lines b ON b.ClaimID = f.CLAIM
-LEFT JOIN claim_lines r ON r.ClaimID = f.ReferenceClaim
-GROUP BY f.CLAIM, f.OVPAMT, f.LETTERCOMMENT, f.INTERNALCOMMENT, f.Status, f.USERID,
-  f.VENDORNAME, f.ALGOID, f.IDDATE, f.AdjustmentCOMMENT, f.ProgramName, b.ParNonPar,
-  f.Revenue_Code, f.refRevenue_Code, f.HCPC_CODE, f.refHCPC_CODE
-ORDER BY f.CLAIM"""
-
-
 def scan_table(spark, folder):
     """Read a table by name."""
     return _run(spark, folder, "SELECT * FROM excluded_claims")
@@ -131,8 +109,8 @@ def join_anti(spark, folder):
 
 
 def join_left(spark, folder):
-    """Review sheet: findings left-joined to their counterpart's lines."""
-    return _step(spark, folder, REVIEW_SELECT)
+    """Review sheet: findings left-joined to their counterpart's attributes."""
+    return _step(spark, folder, review_select())
 
 
 def distinct_rows(spark, folder):
@@ -185,14 +163,15 @@ def limit_rows(spark, folder):
 
 
 def union_distinct(spark, folder):
-    """Two scenarios' resolved pairs stacked without duplicates."""
-    return _step(spark, folder, f"""SELECT {PAIR_COLUMNS} FROM pairs1_resolved
-      UNION SELECT {PAIR_COLUMNS} FROM pairs2_resolved""", TWO_SCENARIOS)
+    """The claim pairs that either of two scenarios finds, each once."""
+    return _step(spark, folder, """SELECT ClaimID, refClaim FROM pairs1_resolved
+      UNION SELECT ClaimID, refClaim FROM pairs2_resolved""", TWO_SCENARIOS)
 
 
 def union_all(spark, folder):
-    """Two scenarios' resolved pairs stacked with duplicates kept."""
-    return _step(spark, folder, f"SELECT {PAIR_COLUMNS} FROM merged", TWO_SCENARIOS)
+    """The claim pairs of two scenarios, as often as they are found."""
+    return _step(spark, folder, """SELECT ClaimID, refClaim FROM pairs1_resolved
+      UNION ALL SELECT ClaimID, refClaim FROM pairs2_resolved""", TWO_SCENARIOS)
 
 
 def fn_upper(spark, folder):

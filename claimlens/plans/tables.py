@@ -19,6 +19,7 @@ from claimlens.operators.schema_infer import infer_fields
 from claimlens.session import new_database
 from claimlens.sources import declared as D
 from claimlens.sources.specs import load_spec, partition_of, validate_specs
+from claimlens.sources.strict import load_strict
 from claimlens.sources.tables import read_table, table_path
 
 SESSION_LOG_COLUMNS = ("Uuid", "ID", "StartTimeUTC", "EndTimeUTC", "Source")
@@ -100,6 +101,29 @@ def table_evolve(spark: SparkSession, folder: str) -> DataFrame:
     return D.read_declared(spark, name).select(*SESSION_LOG_COLUMNS, "Host")
 
 
+def table_evolve_with_views(spark: SparkSession, folder: str) -> DataFrame:
+    """What three views over the daily run log return, and whether they kept description and label, after the
+    log's definition got a new record."""
+    name, _ = _session_log_table(spark, folder, "session_log_daily", "views")
+    database = name.partition(".")[0]
+    views = {"runs_all": f"SELECT * EXCEPT ({D.PARTITION_DAY}) FROM session_log",
+             "runs_manual": "SELECT * FROM runs_all WHERE Source = 'manual'",
+             "runs_per_source": "SELECT Source, COUNT(*) AS runs FROM runs_all GROUP BY Source"}
+    for view, query in views.items():
+        D.publish_view(spark, f"{database}.{view}", query, {"view": view}, f"the run log: {view}", database)
+    D.evolve_table(spark, name, load_spec(_specs(spark, folder), "session_log_v2"))
+    found = None
+    for view in views:
+        table = spark.table(f"{database}.{view}")
+        kept = (spark.catalog.getTable(f"{database}.{view}").description == f"the run log: {view}"
+                and D.table_properties(spark, f"{database}.{view}").get("view") == view)
+        one = table.agg(F.count("*").alias("rows")).select(
+            F.lit(view).alias("view_name"), F.array(*map(F.lit, sorted(table.columns))).alias("columns"), "rows",
+            F.lit(kept).alias("metadata_kept"))
+        found = one if found is None else found.unionByName(one)
+    return found
+
+
 def table_replace(spark: SparkSession, folder: str) -> DataFrame:
     """A table fully replaced three times; it ends holding the last rows only."""
     db = new_database(spark, "replace")
@@ -167,6 +191,48 @@ def table_write_nested(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def _claim_records_spec(spark: SparkSession, folder: str) -> dict:
+    spec = load_spec(_specs(spark, folder), "claim_records")
+    return dict(spec, schema=[{"name": "record_id", "type": "INTEGER", "mode": "REQUIRED"}, *spec["schema"]])
+
+
+def with_fields(fields: list[dict], record: str, added: list[dict]) -> list[dict]:
+    """The field list with ``added`` last in the record named ``record``."""
+    return [dict(f, fields=[*f["fields"], *added]) if f["name"] == record else f for f in fields]
+
+
+def claim_records_redefine(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored claim documents brought under a definition with a phone number for members, units for lines and
+    files sorted by claim."""
+    spec = _claim_records_spec(spark, folder)
+    name = f"{new_database(spark, 'redefine')}.claim_records"
+    D.write_table(spark, records.claim_records(read_table(spark, folder, "claim_json")), name, spec)
+    fields = with_fields(spec["schema"], "member", [{"name": "phone", "type": "STRING"}])
+    fields = with_fields(fields, "lines", [{"name": "units", "type": "INTEGER"}])
+    D.evolve_table(spark, name, dict(spec, schema=fields, clustering=["claim"]))
+    return spark.table(name)
+
+
+def require(fields: list[dict], paths: tuple[str, ...], prefix: str = "") -> list[dict]:
+    """The field list with the fields at ``paths`` (names joined with dots) REQUIRED."""
+    found = []
+    for field in fields:
+        path = prefix + field["name"]
+        if field.get("fields"):
+            field = dict(field, fields=require(field["fields"], paths, f"{path}."))
+        found.append(dict(field, mode="REQUIRED") if path in paths else field)
+    return found
+
+
+def claim_records_load_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim documents loaded with members' ids and lines' numbers and service codes required: which documents
+    are set aside, and which fields they break how often."""
+    spec = _claim_records_spec(spark, folder)
+    spec["schema"] = require(spec["schema"], ("claim", "member.id", "lines.seq", "lines.hcpc"))
+    docs = records.claim_records(read_table(spark, folder, "claim_json"), keep=["body"])
+    return load_strict(spark, docs, f"{new_database(spark, 'strict')}.claim_records", spec, "record_id", ["body"])
+
+
 def json_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Field paths, types and modes of the claim documents, over all rows."""
     return infer_fields(read_table(spark, folder, "claim_json"))

@@ -104,3 +104,34 @@ SELECT record_id, json_extract_string(body, '$.claim') AS claim,
        THEN NULL ELSE CAST(json_extract(body, '$.tags') AS VARCHAR[]) END AS tags,
   json_extract_string(body, '$.notes') AS notes
 FROM claim_json"""
+
+
+REDEFINED_CLAIM_RECORDS_SQL = f"""
+SELECT record_id, claim,
+  CASE WHEN member IS NOT NULL THEN struct_pack(id := member.id, plan := member.plan, dob := member.dob,
+                                                phone := CAST(NULL AS VARCHAR)) END AS member,
+  diagnoses,
+  list_transform(lines, lambda l: struct_pack(seq := l.seq, rev := l.rev, hcpc := l.hcpc, paid := l.paid,
+                                              modifiers := l.modifiers, units := CAST(NULL AS BIGINT))) AS lines,
+  tags, notes
+FROM ({CLAIM_RECORDS_SQL})"""
+
+#: which documents lack a claim, their member's id, or a number or service code of a line
+BROKEN_CLAIM_RECORDS_SQL = f"""
+WITH lines AS (SELECT record_id, unnest(lines) AS line FROM ({CLAIM_RECORDS_SQL}))
+SELECT record_id, 'claim' AS path, 1 AS nulls FROM ({CLAIM_RECORDS_SQL}) WHERE claim IS NULL
+UNION ALL
+SELECT record_id, 'member.id', 1 FROM ({CLAIM_RECORDS_SQL}) WHERE member IS NOT NULL AND member.id IS NULL
+UNION ALL
+SELECT record_id, 'lines.seq', COUNT(*) FROM lines WHERE line IS NOT NULL AND line.seq IS NULL GROUP BY record_id
+UNION ALL
+SELECT record_id, 'lines.hcpc', COUNT(*) FROM lines WHERE line IS NOT NULL AND line.hcpc IS NULL GROUP BY record_id"""
+
+VIEWS_AFTER_EVOLUTION_SQL = """
+SELECT 'runs_all' AS view_name, ['EndTimeUTC', 'Host', 'ID', 'Source', 'StartTimeUTC', 'Uuid'] AS columns,
+       COUNT(*) AS rows, TRUE AS metadata_kept FROM session_log
+UNION ALL
+SELECT 'runs_manual', ['EndTimeUTC', 'Host', 'ID', 'Source', 'StartTimeUTC', 'Uuid'], COUNT(*), TRUE
+FROM session_log WHERE Source = 'manual'
+UNION ALL
+SELECT 'runs_per_source', ['Source', 'runs'], COUNT(*), TRUE FROM (SELECT DISTINCT Source FROM session_log)"""

@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.columns import utc_day
-from claimlens.functions.types import SpecError, field_type, required_columns, struct_type
+from claimlens.functions.types import SpecError, field_type, struct_type
+from claimlens.functions.required import required_nulls
 from claimlens.sources.specs import partition_of
 
+#: table property that names the columns a table's files are sorted by
+CLUSTERED_BY = "clustered_by"
 PARTITION_DAY = "_partition_day"
 RANGE_KIND = "_range_kind"
 RANGE_START = "_range_start"
@@ -36,14 +39,18 @@ RANGE_START = "_range_start"
 
 # ----------------------------------------------------------------- conforming rows
 
-def conform_column(col: Column, dtype: T.DataType) -> Column:
-    """Cast a column to ``dtype``, descending into records and lists so nested
-    fields are reordered, cast and NULL-filled by name."""
+def conform_column(col: Column, dtype: T.DataType, have: T.DataType | None = None) -> Column:
+    """Cast a column to ``dtype``, descending into records and lists so nested fields are
+    reordered and cast by name.  Fields that its present type ``have``, if given, lacks are NULL."""
     if isinstance(dtype, T.StructType):
+        there = {f.name.lower(): f.dataType for f in have.fields} if isinstance(have, T.StructType) else None
         return F.when(col.isNull(), F.lit(None).cast(dtype)).otherwise(F.struct(*[
-            conform_column(col.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields]))
+            (F.lit(None).cast(f.dataType) if there is not None and f.name.lower() not in there
+             else conform_column(col.getField(f.name), f.dataType, there and there[f.name.lower()])).alias(f.name)
+            for f in dtype.fields]))
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
-        return F.transform(col, lambda e: conform_column(e, dtype.elementType))
+        return F.transform(col, lambda e: conform_column(
+            e, dtype.elementType, have.elementType if isinstance(have, T.ArrayType) else None))
     return col.cast(dtype)
 
 
@@ -51,26 +58,29 @@ def _present(df: DataFrame, name: str) -> bool:
     return name.lower() in {c.lower() for c in df.columns}
 
 
-def conform(df: DataFrame, fields: list[dict]) -> DataFrame:
-    """Select the declared fields in order, with declared types and descriptions.
-    A declared field missing from ``df`` is filled with NULL."""
+def conform(df: DataFrame, fields: list[dict], keep: list[str] = ()) -> DataFrame:
+    """Select the declared fields in order, with declared types and descriptions, and
+    then the columns in ``keep`` as they are.  A declared field missing from ``df`` is
+    filled with NULL."""
     schema = struct_type(fields)
     cols = []
     for f in schema.fields:
-        value = conform_column(F.col(f.name), f.dataType) if _present(df, f.name) \
-            else F.lit(None).cast(f.dataType)
+        value = conform_column(F.col(f.name), f.dataType, df.select(f.name).schema[0].dataType) \
+            if _present(df, f.name) else F.lit(None).cast(f.dataType)
         cols.append(value.alias(f.name, metadata=f.metadata))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
-def require_not_null(df: DataFrame, columns: list[str], table: str = "table") -> DataFrame:
-    """Fail the job, before anything is swapped in, if a REQUIRED column is NULL."""
+def require_not_null(df: DataFrame, fields: list[dict], table: str = "table") -> DataFrame:
+    """Fail the job, before anything is swapped in, if a REQUIRED field is NULL at any depth."""
     out = df
-    for c in columns:
-        meta = df.schema[c].metadata
-        out = out.withColumn(c, F.when(F.col(c).isNull(), F.raise_error(
-            F.lit(f"NULL in REQUIRED column {c} of {table}"))).otherwise(F.col(c))
-            .alias(c, metadata=meta))
+    for field in fields:
+        checks = required_nulls([field])
+        value = F.col(field["name"])
+        for path, nulls in checks:
+            value = F.when(nulls > 0, F.raise_error(F.lit(f"NULL in REQUIRED field {path} of {table}"))).otherwise(value)
+        if checks:
+            out = out.withColumn(field["name"], value.alias(field["name"], metadata=df.schema[field["name"]].metadata))
     return out
 
 
@@ -222,7 +232,7 @@ def prepare_rows(df: DataFrame, spec: dict, name: str = "table",
                  loaded_at=None) -> tuple[DataFrame, list[str]]:
     """Conform rows to a table spec and add partition columns, laid out for writing."""
     fields = spec["schema"]
-    rows = require_not_null(conform(df, fields), required_columns(fields), name)
+    rows = require_not_null(conform(df, fields), fields, name)
     rows, partition_cols = with_partition_columns(rows, spec, loaded_at)
     return lay_out(rows, partition_cols, list(spec.get("clustering") or [])), partition_cols
 
@@ -237,7 +247,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, spec: dict,
     """
     rows, partition_cols = prepare_rows(df, spec, name, loaded_at)
     if mode == "replace" or not table_exists(spark, name):
-        replace_table(spark, rows, name, partition_cols, spec.get("labels"),
+        replace_table(spark, rows, name, partition_cols, with_clustering(spec.get("labels"), spec.get("clustering")),
                       spec.get("description"))
         return
     ordered = rows.select(*spark.table(name).columns)
@@ -267,44 +277,84 @@ def table_properties(spark: SparkSession, name: str) -> dict:
 
 # ------------------------------------------------------------------- evolution
 
+def with_clustering(labels: dict | None, clustering: list | None) -> dict:
+    """Labels with the note of the clustering key, if there is one."""
+    return {**(labels or {}), **({CLUSTERED_BY: ",".join(clustering)} if clustering else {})}
+
+
+def evolved_type(stored: T.DataType, field: dict, path: str, added: list[str]) -> T.DataType:
+    """The stored type with the fields that the declared ``field`` adds inside its records, whose paths
+    go to ``added``.  Dropped fields, changed types and new REQUIRED fields are refused at any depth."""
+    declared = field_type(field)
+    if isinstance(declared, T.ArrayType) and isinstance(stored, T.ArrayType):
+        return T.ArrayType(evolved_type(stored.elementType, {**field, "mode": "NULLABLE"}, path, added), True)
+    if not (isinstance(declared, T.StructType) and isinstance(stored, T.StructType)):
+        if declared.simpleString().lower() != stored.simpleString().lower():
+            raise SpecError(f"{path} would change from {stored.simpleString()} to {declared.simpleString()}")
+        return stored
+    return T.StructType(evolved_fields(stored.fields, field["fields"], f"{path}.", added))
+
+
+def evolved_fields(stored: list[T.StructField], fields: list[dict], prefix: str, added: list[str]) -> list[T.StructField]:
+    """The stored fields as the declared ones would have them, in declared order."""
+    current = {f.name.lower(): f for f in stored}
+    dropped = set(current) - {f["name"].lower() for f in fields}
+    if dropped:
+        raise SpecError(f"{', '.join(prefix + current[c].name for c in sorted(dropped))} would be dropped")
+    found = []
+    for field in fields:
+        path, old = prefix + field["name"], current.get(field["name"].lower())
+        if old is not None:
+            found.append(T.StructField(old.name, evolved_type(old.dataType, field, path, added), True, old.metadata))
+            continue
+        if str(field.get("mode", "")).upper() == "REQUIRED":
+            raise SpecError(f"{path} would be a new REQUIRED field")
+        added.append(path)
+        found.append(struct_type([{**field, "mode": field.get("mode", "NULLABLE")}]).fields[0])
+    return found
+
+
 def evolve_table(spark: SparkSession, name: str, spec: dict) -> list[str]:
     """Apply a new definition to a table that holds rows, without losing them.
 
-    New NULLABLE top-level columns are added; labels and the description change
-    only where the new ones are non-empty and different; partitioning never
-    changes.  Dropping a column, changing a type or adding a REQUIRED column
-    is refused.  Returns the names of the added columns.
+    New NULLABLE fields are added at any depth; labels, the description and the clustering
+    key change only where the new ones are non-empty and different; partitioning never
+    changes.  Dropping a field, changing a type or adding a REQUIRED field is refused before
+    anything is changed.  Returns the paths of the added fields.
+
+    New columns alone are a change in the catalog.  New fields inside records and another
+    clustering key store the rows anew, as :func:`replace_table` does.
     """
-    current = {f.name.lower(): f for f in spark.table(name).schema.fields}
-    partition_like = {PARTITION_DAY.lower(), RANGE_KIND.lower(), RANGE_START.lower()}
-    declared = {f["name"].lower(): f for f in spec["schema"]}
-    dropped = [c for c in current if c not in declared and c not in partition_like]
-    if dropped:
-        raise SpecError(f"evolving {name} would drop columns {dropped}")
-    added = []
-    for key, f in declared.items():
-        dtype = field_type(f)
-        if key in current:
-            # nested descriptions and REQUIRED modes are no part of the stored type
-            if current[key].dataType.simpleString().lower() != dtype.simpleString().lower():
-                raise SpecError(f"evolving {name} would change the type of {f['name']}")
-            continue
-        if str(f.get("mode", "")).upper() == "REQUIRED":
-            raise SpecError(f"evolving {name} would add REQUIRED column {f['name']}")
-        added.append((f, dtype))
+    table, added = spark.table(name), []
+    partition_cols = [c for c in table.columns if c in (PARTITION_DAY, RANGE_KIND, RANGE_START)]
+    stored = [f for f in table.schema.fields if f.name not in partition_cols]
+    try:
+        fields = evolved_fields(stored, spec["schema"], "", added)
+    except SpecError as problem:
+        raise SpecError(f"{name} can't have the new definition: {problem}") from None
+    properties, clustering = table_properties(spark, name), list(spec.get("clustering") or [])
+    labels = with_clustering(spec.get("labels"), clustering)
+    labels = {str(k): str(v) for k, v in labels.items() if properties.get(str(k)) != str(v)}
+    description = spark.catalog.getTable(name).description
+    new_description = spec.get("description") or description
+    if CLUSTERED_BY in labels or any("." in path for path in added):
+        own = {k: v for k, v in properties.items() if k not in ("transient_lastDdlTime", "location") and not k.startswith("spark.")}
+        order = clustering or [c for c in properties.get(CLUSTERED_BY, "").split(",") if c]
+        rows = table.select(*[
+            (conform_column(F.col(f.name), f.dataType, table.schema[f.name].dataType) if f.name in table.columns
+             else F.lit(None).cast(f.dataType)).alias(f.name, metadata=f.metadata) for f in fields], *partition_cols)
+        replace_table(spark, lay_out(rows, partition_cols, order), name, partition_cols, {**own, **labels}, new_description)
+        return added
     if added:
-        cols = ", ".join(
-            f"`{f['name']}` {dtype.simpleString()}"
-            + (f" COMMENT {_quote(f['description'])}" if f.get("description") else "")
-            for f, dtype in added)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-    labels = {str(k): str(v) for k, v in (spec.get("labels") or {}).items()}
-    if labels and labels != {k: v for k, v in table_properties(spark, name).items() if k in labels}:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                            + (f" COMMENT {_quote(f.metadata['comment'])}" if f.metadata.get("comment") else "")
+                            for f in fields if f.name in added)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    if labels:
         _set_labels(spark, name, labels)
-    description = spec.get("description")
-    if description and description != spark.catalog.getTable(name).description:
-        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(description)}")
-    return [f["name"] for f, _ in added]
+    if new_description != description:
+        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(new_description)}")
+    return added
 
 
 # ---------------------------------------------------------------------- expiry
@@ -391,7 +441,8 @@ def read_retained(spark: SparkSession, name: str, as_of: _dt.datetime,
 def publish_view(spark: SparkSession, name: str, sql: str, labels: dict | None = None,
                  description: str | None = None, database: str | None = None) -> None:
     """Create a view, or replace the query of an existing one keeping its labels
-    and description.  Unqualified names in ``sql`` resolve in ``database``."""
+    and description.  Unqualified names in ``sql`` resolve in ``database``.  The view
+    follows the tables it reads: ``SELECT *`` has the columns they have when it is read."""
     previous = spark.catalog.currentDatabase()
     if database:
         spark.catalog.setCurrentDatabase(database)
@@ -404,7 +455,7 @@ def publish_view(spark: SparkSession, name: str, sql: str, labels: dict | None =
             if labels:
                 props = " TBLPROPERTIES (" + ", ".join(
                     f"{_quote(k)} = {_quote(v)}" for k, v in labels.items()) + ")"
-            spark.sql(f"CREATE VIEW {name}{comment}{props} AS {sql}")
+            spark.sql(f"CREATE VIEW {name}{comment}{props} WITH SCHEMA EVOLUTION AS {sql}")
             return
     finally:
         spark.catalog.setCurrentDatabase(previous)

@@ -25,7 +25,7 @@ def claim_docs_stream(spark: SparkSession, stream: DataFrame, spec: dict, table:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         conformed = D.require_not_null(D.conform(records.claim_records(batch), fields),
-                                       ["record_id"], table)
+                                       fields[:1], table)
         write_batch(conformed, table, batch_id)
 
     drain(unique, process, checkpoint)
