@@ -56,7 +56,7 @@ def csv_specs(specs: DataFrame) -> dict[str, dict]:
 
 
 def load_extracts(spark: SparkSession, lines: DataFrame, specs: DataFrame, database: str,
-                  stop_at: Callable[[str], None] | None = None) -> DataFrame:
+                  stop_at: Callable[[str], None] | None = None, labels: dict | None = None) -> DataFrame:
     """Load every extract whose table has a same-named flat spec into
     ``<database>.<table>``, replacing the table whole; skip the others.
 
@@ -79,7 +79,7 @@ def load_extracts(spark: SparkSession, lines: DataFrame, specs: DataFrame, datab
             stop_at(f"load:{table}")
         report_rejected(verdict)
         if not verdict.where("status = 'loaded'").isEmpty():  # else the earlier table stays
-            D.replace_table(spark, rows, f"{database}.{table}")
+            D.replace_table(spark, rows, f"{database}.{table}", labels=labels)
         verdicts.append(verdict)
     out = verdicts[0]
     for v in verdicts[1:]:
@@ -87,6 +87,60 @@ def load_extracts(spark: SparkSession, lines: DataFrame, specs: DataFrame, datab
     return out
 
 
+#: label of tables that a job loaded for its own use, naming the result they are for
+LOADED_FOR = "loaded_for"
+
+
+class BundleError(RuntimeError):
+    """A bundle that can't be run."""
+
+
+def keep_bundle_result(spark: SparkSession, lines: DataFrame, specs: DataFrame, rule: str, database: str, view_name: str,
+                       result: str, stop_at: Callable[[str], None] | None = None) -> str:
+    """Load a bundle's extracts, publish ``rule`` over them as a view, keep what it returns as the table ``result``
+    and drop the loaded tables.  Returns the result's full name.
+
+    Tables that the job loads carry a label, and only those are ever dropped: if another table has the name of an
+    extract, the job stops before changing anything.  The result is replaced as a whole once the rule has run, and
+    the extracts go only after that, so a job that fails or stops leaves the earlier result or the new one.  The next
+    run carries on from what is there.
+    """
+    full, wanted = f"{database}.{result}", csv_specs(specs)
+    loaded = [f"{database}.{r[0]}" for r in lines.select("table_name").distinct().collect() if r[0] in wanted]
+    for name in loaded:
+        if D.table_exists(spark, name) and D.table_properties(spark, name).get(LOADED_FOR) != result:
+            raise BundleError(f"{name} isn't a table that this job loaded")
+    verdicts = load_extracts(spark, lines, specs, database, stop_at, {LOADED_FOR: result})
+    accepted = {r[0] for r in verdicts.where("status = 'loaded'").select("table_name").distinct().collect()}
+    missing = [name for name in loaded if name.rpartition(".")[2] not in accepted]
+    if missing:
+        raise BundleError(f"no file was accepted for {', '.join(missing)}")
+    if stop_at:
+        stop_at("publish")
+    publish_view(spark, f"{database}.{view_name}", rule, description=f"the rule behind {result}", database=database)
+    if stop_at:
+        stop_at("keep")
+    D.replace_table(spark, spark.table(f"{database}.{view_name}"), full, description=f"what {view_name} returned")
+    if stop_at:
+        stop_at("drop")
+    for name in loaded:
+        spark.sql(f"DROP TABLE {name}")
+    return full
+
+
+ADJUSTED_BY_PLAN = """
+SELECT PlanID, ClaimSystem, COUNT(*) AS adjustments, CAST(SUM(LinePaidAmt) AS DECIMAL(38, 9)) AS adjusted
+FROM adjustments GROUP BY PlanID, ClaimSystem"""
+
+
+def bundle_keep_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjustments per plan and claim system, kept after the extracts they were counted in are gone."""
+    lines = read_table(spark, folder, "extract_files").where("table_name = 'adjustments'")
+    kept = keep_bundle_result(spark, lines, read_table(spark, folder, "table_specs"), ADJUSTED_BY_PLAN,
+                              new_database(spark, "kept"), "adjusted_by_plan", "result_adjusted_by_plan")
+    return spark.table(kept)
+
+
 def run_bundle(spark: SparkSession, lines: DataFrame, specs: DataFrame,
                inputs: dict[str, str], export_to: str, view_name: str = "audit_overpayments",
                as_of=AS_OF, database: str | None = None,

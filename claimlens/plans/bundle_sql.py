@@ -77,3 +77,7 @@ SELECT f.file_name, f.table_name,
             OR COALESCE(p.bad, FALSE) THEN 0 ELSE COALESCE(p.n, 0) END AS BIGINT) AS rows_loaded
 FROM files f LEFT JOIN per_file p ON p.file_name = f.file_name
 """
+
+ADJUSTED_BY_PLAN_SQL = f"""
+SELECT PlanID, ClaimSystem, COUNT(*) AS adjustments, SUM(LinePaidAmt) AS adjusted
+FROM ({ADJUSTMENT_ROWS_SQL}) GROUP BY PlanID, ClaimSystem"""

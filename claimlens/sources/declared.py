@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -139,7 +141,7 @@ def lay_out(df: DataFrame, partition_cols: list[str], cluster_cols: list[str]) -
 
 # ---------------------------------------------------------------- catalog writes
 
-def _quote(text: str) -> str:
+def quoted(text: str) -> str:
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -148,7 +150,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def _set_labels(spark: SparkSession, name: str, labels: dict) -> None:
-    props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in labels.items())
+    props = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in labels.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
 
 
@@ -187,7 +189,7 @@ def _create(spark: SparkSession, df: DataFrame, name: str, partition_cols: list[
             writer = writer.tableProperty(str(key), str(value))
         writer.create()
     if description:
-        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(description)}")
+        spark.sql(f"COMMENT ON TABLE {name} IS {quoted(description)}")
 
 
 def _swap_in(spark: SparkSession, staging: str, name: str, partitioned: bool) -> None:
@@ -271,6 +273,11 @@ def read_declared(spark: SparkSession, name: str) -> DataFrame:
     return df.drop(*[c for c in (PARTITION_DAY, RANGE_KIND, RANGE_START) if c in df.columns])
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The derived columns that a declared table is partitioned by."""
+    return [c for c in spark.table(name).columns if c in (PARTITION_DAY, RANGE_KIND, RANGE_START)]
+
+
 def table_properties(spark: SparkSession, name: str) -> dict:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
@@ -326,7 +333,7 @@ def evolve_table(spark: SparkSession, name: str, spec: dict) -> list[str]:
     clustering key store the rows anew, as :func:`replace_table` does.
     """
     table, added = spark.table(name), []
-    partition_cols = [c for c in table.columns if c in (PARTITION_DAY, RANGE_KIND, RANGE_START)]
+    partition_cols = partition_columns(spark, name)
     stored = [f for f in table.schema.fields if f.name not in partition_cols]
     try:
         fields = evolved_fields(stored, spec["schema"], "", added)
@@ -347,13 +354,13 @@ def evolve_table(spark: SparkSession, name: str, spec: dict) -> list[str]:
         return added
     if added:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                            + (f" COMMENT {_quote(f.metadata['comment'])}" if f.metadata.get("comment") else "")
+                            + (f" COMMENT {quoted(f.metadata['comment'])}" if f.metadata.get("comment") else "")
                             for f in fields if f.name in added)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
     if labels:
         _set_labels(spark, name, labels)
     if new_description != description:
-        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(new_description)}")
+        spark.sql(f"COMMENT ON TABLE {name} IS {quoted(new_description)}")
     return added
 
 
@@ -438,29 +445,36 @@ def read_retained(spark: SparkSession, name: str, as_of: _dt.datetime,
 
 # ----------------------------------------------------------------------- views
 
+@contextmanager
+def using_database(spark: SparkSession, database: str | None) -> Iterator[None]:
+    """Unqualified names mean tables of ``database``, if given, within the block."""
+    previous = spark.catalog.currentDatabase()
+    if database:
+        spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+
+
 def publish_view(spark: SparkSession, name: str, sql: str, labels: dict | None = None,
                  description: str | None = None, database: str | None = None) -> None:
     """Create a view, or replace the query of an existing one keeping its labels
     and description.  Unqualified names in ``sql`` resolve in ``database``.  The view
     follows the tables it reads: ``SELECT *`` has the columns they have when it is read."""
-    previous = spark.catalog.currentDatabase()
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    try:
+    with using_database(spark, database):
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER VIEW {name} AS {sql}")
         else:
-            comment = f" COMMENT {_quote(description)}" if description else ""
+            comment = f" COMMENT {quoted(description)}" if description else ""
             props = ""
             if labels:
                 props = " TBLPROPERTIES (" + ", ".join(
-                    f"{_quote(k)} = {_quote(v)}" for k, v in labels.items()) + ")"
+                    f"{quoted(k)} = {quoted(v)}" for k, v in labels.items()) + ")"
             spark.sql(f"CREATE VIEW {name}{comment}{props} WITH SCHEMA EVOLUTION AS {sql}")
             return
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
     if labels:
-        props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in labels.items())
+        props = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in labels.items())
         spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({props})")
     if description and description != spark.catalog.getTable(name).description:
-        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = {_quote(description)})")
+        spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ('comment' = {quoted(description)})")
