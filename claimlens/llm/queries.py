@@ -72,8 +72,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that an earlier document has, however short."""
-    return line_dedup.remove_repeats(read_table(spark, folder, "documents"), min_words=1)
+    """All documents without passages of 25 words or more that an earlier document has."""
+    return line_dedup.remove_repeats(read_table(spark, folder, "documents"), min_words=25)
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,10 +30,13 @@ RANDOM_RUN = r"[A-Za-z0-9+/_=-]{20,}"
 #: character classes of runs, first match counts, with the entropy (bits a character) from which a window looks random;
 #: digits alone are never judged, and long words in letters alone come close to random ones, so their limit is high
 CLASS_LIMITS = ((r"^[0-9]+$", 99.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z_=-]+$", 4.0), (r"^[A-Z0-9]+$", 3.6), (r".", 3.8))
-#: runs that are no secrets: UUIDs, examples, paths of words.  A path ends in a word, with a short number at most, or in
-#: a number, and has no capitals in a row: a word before a separator is also how many keys begin
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|sample|placeholder|xxxx|0000",
-           r"^(?!.*[A-Z]{2})/?([A-Za-z]*[a-z]{3}[A-Za-z]*[/_-])+([A-Za-z]+[0-9]{0,2}|[0-9]*)$")
+#: runs that are no secrets: UUIDs, and keys with a word inside that says they are examples.  The same word before a
+#: separator excuses nothing
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+           r"(?i)[a-z0-9](example|sample|placeholder)|(example|sample|placeholder)[a-z0-9]|x{6}|0{6}")
+#: nor are paths of words.  A path ends in a word, with a short number at most, or in a number, and has no capitals in a
+#: row: a word before a separator is also how many keys begin
+SEPARATOR, PATH_WORD, PATH_END = "[/_-]", "^[A-Za-z]*[a-z]{3}[A-Za-z]*$", "^([A-Za-z]+[0-9]{0,2}|[0-9]*)$"
 
 SPANS = "array<struct<start: int, stop: int>>"
 
@@ -54,39 +57,51 @@ def _spans(text: Column, pattern: str, holds: Callable[[Column], Column]) -> Col
     return F.aggregate(F.split(marked, "\x01", -1), begin, step, lambda state: state["found"])
 
 
-def highest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits a character, of any ``window`` characters."""
-    table = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
+def worked_out(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once even if ``use`` needs it in a loop."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-    def times(piece: Column, character: Column) -> Column:
-        return F.char_length(piece) - F.char_length(F.replace(piece, character, F.lit("")))
 
-    first = F.substring(text, 1, window)
-    total = F.aggregate(F.array_distinct(F.split(first, "")), F.lit(0.0),
-                        lambda s, c: s + F.when(c == "", 0.0).otherwise(F.get(table, times(first, c))))
+def highest_entropy(text: Column, window: int = WINDOW) -> Column:
+    """The highest Shannon entropy, in bits a character, of any ``window`` characters of a text with as many at least.
 
-    def slide(state: Column, at: Column) -> Column:
-        rest = F.substring(text, at + 1, F.lit(window - 1))
-        out, new = F.substring(text, at, F.lit(1)), F.substring(text, at + window, F.lit(1))
-        left, there = times(rest, out), times(rest, new)
-        now = (state["now"] - F.get(table, left + 1) + F.get(table, left)
-               - F.get(table, there) + F.get(table, there + 1))
-        return F.struct(now.alias("now"), F.least(state["least"], now).alias("least"))
+    Characters come in one by one with those of the window before them, so the work grows with the length."""
+    table = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
 
-    moves = F.when(F.char_length(text) > window, F.sequence(F.lit(1), F.char_length(text) - window)).otherwise(
-        F.expr("CAST(array() AS array<int>)"))
-    least = F.aggregate(moves, F.struct(total.alias("now"), total.alias("least")), slide, lambda s: s["least"])
+    def change(before: Column, character: Column) -> Column:
+        """What one more ``character`` adds to the window's sum over its characters' counts."""
+        times = F.size(F.filter(before, lambda x: x == character))
+        return F.get(table, times + 1) - F.get(table, times)
+
+    def slide(state: Column, character: Column) -> Column:
+        full = F.size(state["window"]) == window
+        rest = F.when(full, F.slice(state["window"], 2, window - 1)).otherwise(state["window"])
+        now = (state["now"] - F.when(full, change(rest, F.get(state["window"], 0))).otherwise(0.0) + change(rest, character))
+        seen = F.size(rest) == window - 1
+        return F.struct(F.concat(rest, F.array(character)).alias("window"), now.alias("now"),
+                        F.when(seen, F.least(state["least"], now)).otherwise(state["least"]).alias("least"))
+
+    begin = F.struct(F.expr("CAST(array() AS array<string>)").alias("window"), F.lit(0.0).alias("now"), F.lit(1e9).alias("least"))
+    least = F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), begin, slide, lambda s: s["least"])
     return F.lit(math.log2(window)) - least / window
 
 
+def is_path(text: Column) -> Column:
+    """Whether words and separators make up the run, judged part by part."""
+    def judge(parts: Column) -> Column:
+        words = F.slice(parts, 1, F.size(parts) - 1)
+        return (F.size(words) > 0) & F.forall(words, lambda x: x.rlike(PATH_WORD)) & F.element_at(parts, -1).rlike(PATH_END)
+    return ~text.rlike("[A-Z]{2}") & worked_out(F.split(F.regexp_replace(text, "^/", ""), SEPARATOR, -1), judge)
+
+
 def _looks_random(text: Column) -> Column:
     limit = F.lit(99.0)
     for pattern, bits in reversed(CLASS_LIMITS):
         limit = F.when(text.rlike(pattern), F.lit(bits)).otherwise(limit)
-    allowed = F.lit(False)
+    allowed = is_path(text)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    return F.when((limit > 98) | allowed, F.lit(False)).otherwise(highest_entropy(text) >= limit)
+    return F.when((limit > 98) | allowed, F.lit(False)).otherwise(highest_entropy(text) >= limit - 1e-9)
 
 
 def _of_kind(spans: str, kind: int) -> Column:
@@ -109,18 +124,35 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     return found.withColumn("secrets", merged).drop(*names)
 
 
+#: characters of a block: a piece of a long text is cut from the blocks it lies in, not counted from the beginning
+BLOCK = 4096
+
+
+def blocks_of(text: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.floor(F.char_length(text) / BLOCK).cast("int")),
+                       lambda at: F.substring(text, at * BLOCK + 1, F.lit(BLOCK)))
+
+
+def cut_from(blocks: Column, start: Column, stop: Column) -> Column:
+    """The characters from ``start`` up to ``stop``."""
+    first = F.floor(start / BLOCK).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, F.floor(stop / BLOCK).cast("int") - first + 1), "")
+    return F.substring(near, start - first * BLOCK + 1, stop - start)
+
+
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every finding in ``text`` replaced by ``mask``; texts without any stay as they are."""
     found = find_secrets(docs)
     # overlapping findings are cut as one: each piece of text that stays begins where the furthest so far ends
     begin = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("kept"))
 
-    def step(state: Column, x: Column) -> Column:
-        apart = x["start"] >= state["at"]
-        piece = F.substring(F.col("text"), state["at"] + 1, x["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], x["stop"]).alias("at"),
-                        F.when(apart, F.concat(state["kept"], F.array(piece))).otherwise(state["kept"]).alias("kept"))
+    def masked(blocks: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            piece = F.when(x["start"] >= state["at"], F.array(cut_from(blocks, state["at"], x["start"]))).otherwise(
+                F.expr("CAST(array() AS array<string>)"))
+            return F.struct(F.greatest(state["at"], x["stop"]).alias("at"), F.concat(state["kept"], piece).alias("kept"))
+        return F.aggregate("secrets", begin, step, lambda state: F.array_join(F.concat(
+            state["kept"], F.array(cut_from(blocks, state["at"], F.char_length("text")))), mask))
 
-    masked = F.aggregate("secrets", begin, step, lambda state: F.array_join(F.concat(
-        state["kept"], F.array(F.substring(F.col("text"), state["at"] + 1, F.char_length("text")))), mask))
-    return found.withColumn("text", F.when(F.size("secrets") == 0, F.col("text")).otherwise(masked)).select(*docs.columns)
+    return found.withColumn("text", F.when(F.size("secrets") == 0, F.col("text")).otherwise(
+        worked_out(blocks_of(F.col("text")), masked))).select(*docs.columns)
