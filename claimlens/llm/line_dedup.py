@@ -114,13 +114,14 @@ def remove_repeats(docs: DataFrame, unit: str = "line", min_words: int = 4, rank
     units = ranked.mapInArrow(digests, f"doc_id {kind['doc_id']}, rank {kind['rank']}, number bigint, start bigint, stop bigint, "
                               "words bigint, high bigint, low bigint")
     # most units occur once: half of the digest is enough to drop them
-    often = units.groupBy("low").count().where("count > 1").select("low")
-    units.join(often, "low", "left_semi").write.parquet(f"{work}/units")
+    units.groupBy("low").count().where("count > 1").select("low").write.parquet(f"{work}/often")
+    # stored first, so that the join can split a digest that very many units share
+    units.join(spark.read.parquet(f"{work}/often"), "low", "left_semi").write.parquet(f"{work}/units")
     units = spark.read.parquet(f"{work}/units")
     place = F.struct("rank", "doc_id", "start")
-    repeated = (units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last").select("high", "low", "first"))
-    removed = (units.join(repeated, ["high", "low"]).where(place != F.col("first"))
+    (units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+     .where("first != last").select("high", "low", "first").write.parquet(f"{work}/repeated"))
+    removed = (units.join(spark.read.parquet(f"{work}/repeated"), ["high", "low"]).where(place != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set(F.struct(
                    "number", "start", "stop", "words", F.col("first.doc_id").alias("kept_in"))).alias("removed")))
     span = T.StructType().add("start", "long").add("stop", "long").add("kept_in", docs.schema["doc_id"].dataType)

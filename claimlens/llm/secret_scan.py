@@ -65,23 +65,22 @@ def worked_out(value: Column, use: Callable[[Column], Column]) -> Column:
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any ``window`` characters of a text with as many at least.
 
-    Characters come in one by one with those of the window before them, so the work grows with the length."""
-    table = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 1)])
+    Characters come in one by one with the window before them, so the work grows with the length.  The first window is
+    filled with a mark that no run has, and windows with it don't count."""
+    sums = [c * math.log2(c) if c else 0.0 for c in range(window + 1)]
+    more = F.array(*[F.lit(b - a) for a, b in zip(sums, sums[1:])])
 
-    def change(before: Column, character: Column) -> Column:
-        """What one more ``character`` adds to the window's sum over its characters' counts."""
-        times = F.size(F.filter(before, lambda x: x == character))
-        return F.get(table, times + 1) - F.get(table, times)
+    def change(rest: Column, character: Column) -> Column:
+        """What one more ``character`` adds to the sum over the characters' counts."""
+        return F.get(more, F.char_length(rest) - F.char_length(F.replace(rest, character, F.lit(""))))
 
     def slide(state: Column, character: Column) -> Column:
-        full = F.size(state["window"]) == window
-        rest = F.when(full, F.slice(state["window"], 2, window - 1)).otherwise(state["window"])
-        now = (state["now"] - F.when(full, change(rest, F.get(state["window"], 0))).otherwise(0.0) + change(rest, character))
-        seen = F.size(rest) == window - 1
-        return F.struct(F.concat(rest, F.array(character)).alias("window"), now.alias("now"),
-                        F.when(seen, F.least(state["least"], now)).otherwise(state["least"]).alias("least"))
-
-    begin = F.struct(F.expr("CAST(array() AS array<string>)").alias("window"), F.lit(0.0).alias("now"), F.lit(1e9).alias("least"))
+        rest = F.substring(state["window"], 2, window - 1)
+        now = state["now"] - change(rest, F.left(state["window"], F.lit(1))) + change(rest, character)
+        return F.struct(F.concat(rest, character).alias("window"), now.alias("now"), F.when(
+            F.startswith(rest, F.lit("\x01")), state["least"]).otherwise(F.least(state["least"], now)).alias("least"))
+
+    begin = F.struct(F.lit("\x01" * window).alias("window"), F.lit(sums[-1]).alias("now"), F.lit(1e9).alias("least"))
     least = F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), begin, slide, lambda s: s["least"])
     return F.lit(math.log2(window)) - least / window
 
