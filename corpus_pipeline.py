@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept and returns those it keeps,
 with the same columns; the last returns the packed pieces.  Every stage's result is
 written to the session's shared work folder before the next one reads it.
+
+NULL and empty texts have no recognisable language, so they go in the first stage; stages called on their own keep
+them.  Rows without an id can't be linked to others and stay.  Of rows that share an id one stays, the first by its
+other columns.  Empty tables give empty results.  Columns besides those of the table pass through every stage but the
+last, which returns the pieces' own columns.
 """
 
 from __future__ import annotations
@@ -27,11 +32,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
+def one_row_an_id(docs: DataFrame) -> DataFrame:
+    """The first of all rows that share an id; rows without one stay.  Only those that share theirs are moved."""
+    shared = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    others = [c for c in docs.columns if c != "doc_id"]
+    first = docs.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("first"))
+    return docs.join(shared, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        first.select("doc_id", "first.*").select(*docs.columns))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word sequences."""
     parts = ngram_join.similar_components(docs, n=5, percent=80)
-    first = parts.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    later = parts.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return one_row_an_id(docs.join(later, "doc_id", "left_anti").select(*docs.columns))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
