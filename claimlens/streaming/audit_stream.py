@@ -4,8 +4,8 @@ A new line can only create or remove pairs inside its own *match group* (the
 member, provider, affiliation, service day, claim type, type of service and
 revenue code that a pair must share).  So each batch:
 
-1. appends its lines to a line store partitioned by a member/provider bucket,
-   the month of service and the batch id (a replay overwrites its own partitions);
+1. adds its lines to a line store partitioned by a member/provider bucket and
+   sorted by service day, whose older batches are merged (``batch_store``);
 2. finds the *affected claims*: claims with a line in a group the batch
    touched, plus the batch's own claims (their programmes may change), reading
    only the buckets and months the batch touched;
@@ -22,18 +22,27 @@ Late lines are simply lines; nothing is dropped.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.operators.audit import FINDING_COLUMNS
 from claimlens.plans.audit import find_overpayments
 from claimlens.rules import DEFAULT_RULE, AuditRule
-from claimlens.sources import declared as D
+from claimlens.streaming.batch_store import BatchStore
 from claimlens.streaming.common import drain
 
 MATCH_GROUP = ("MemberID", "ProviderID", "AffiliationID", "ServiceBeginDate", "ClaimType",
                "TOS", "Revenue_Code")
 
+#: what the audit reads of a line; nothing else is stored
+AUDITED_COLUMNS = (
+    "ClaimID", "Line_Seq", "MemberID", "ProviderID", "AffiliationID", "FED_TAX_ID", "ProgramName", "ParNonPar",
+    "Claim_Sub", "ClaimType", "TOS", "BillType", "DischargeStatus", "ServiceBeginDate", "PaidDate", "LineStatus",
+    "LineCOB", "LinePaid", "Revenue_Code", "HCPC_CODE", "MODIFIER_CD", "MODIFIER_CD2", "MODIFIER_CD3", "MODIFIER_CD4")
+
 
 def affected_claims(lines: DataFrame, batch: DataFrame) -> DataFrame:
     """Claims whose findings a batch of new lines can change."""
@@ -62,6 +71,19 @@ def service_month() -> Column:
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)).cast("int")
 
 
+def in_months(months: set[int]) -> Column:
+    """Whether the service day lies in one of the months, written as few ranges of days, which file statistics prune by."""
+    numbers = sorted(m // 100 * 12 + m % 100 - 1 for m in months if m)
+    wanted = F.col("ServiceBeginDate").isNull() if 0 in months else F.lit(False)
+    for at, first in enumerate(numbers):
+        if at and numbers[at - 1] == first - 1:
+            continue
+        last = next(n for n in numbers[at:] if n + 1 not in numbers)
+        days = [_dt.date(n // 12, n % 12 + 1, 1) for n in (first, last + 1)]
+        wanted = wanted | ((F.col("ServiceBeginDate") >= F.lit(days[0])) & (F.col("ServiceBeginDate") < F.lit(days[1])))
+    return wanted
+
+
 def finding_bucket(buckets: int) -> Column:
     """Bucket of a finding in the findings store: a hash of its claim."""
     return F.pmod(F.xxhash64("CLAIM"), F.lit(buckets)).cast("int")
@@ -98,29 +120,28 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
     """Maintain the findings store ``findings`` (Parquet, partitioned by a hash
     bucket of the claim) as lines stream in.
 
-    Lines are stored partitioned by ``store_bucket``, ``service_month`` and batch
-    id, and a small index of each claim's buckets and months, partitioned by a hash
-    of the claim, is kept at ``claim_index`` (by default beside the store).  A batch
-    reads only the buckets and months it touched and those holding its affected claims'
-    lines (looked up in the index partitions of those claims), never the whole
-    store, and rewrites only the finding buckets of its affected claims.
+    Lines are stored by ``store_bucket`` and service day, and a small index of each
+    claim's buckets and months, by a hash of the claim, is kept at ``claim_index``
+    (by default beside the store).  A batch reads only the buckets it touched and those
+    holding its affected claims' lines (looked up in the index partitions of those
+    claims), of these only files with the service months in question, and rewrites only
+    the finding buckets of its affected claims.
     Choose ``buckets`` so one bucket is a few times the size of a batch's
     share of it (more buckets for larger stores).
     """
     from claimlens.session import checkpoint_root
 
     checkpoint_root(spark)
+    stream = stream.select(*AUDITED_COLUMNS)
     columns = stream.columns
-    index = claim_index or f"{store.rstrip('/')}_claims"
+    line_schema = T.StructType([*stream.schema.fields, T.StructField("bucket", T.IntegerType())])
+    line_store = BatchStore(spark, store, line_schema, "bucket", ["ServiceBeginDate", "ClaimID"])
+    place_schema = T.StructType([stream.schema["ClaimID"], *(T.StructField(c, T.IntegerType()) for c in ("bucket", "month", "cbucket"))])
+    places = BatchStore(spark, claim_index or f"{store.rstrip('/')}_claims", place_schema, "cbucket", ["ClaimID"])
 
-    def read_places(places: set[tuple[int, int]]) -> DataFrame:
-        months: dict[int, list[int]] = {}
-        for bucket, month in sorted(places):
-            months.setdefault(month, []).append(bucket)
-        wanted = F.lit(False)
-        for month, ids in months.items():
-            wanted = wanted | ((F.col("month") == month) & F.col("bucket").isin(ids))
-        return spark.read.parquet(store).where(wanted).select(*columns)
+    def read_places(wanted: set[tuple[int, int]], batch_id: int) -> DataFrame:
+        in_bucket = F.col("bucket").isin(sorted({bucket for bucket, _ in wanted}))
+        return line_store.rows(batch_id).where(in_bucket & in_months({month for _, month in wanted})).select(*columns)
 
     if not _exists(spark, findings):
         none = find_overpayments(spark.createDataFrame([], stream.schema), prior, excluded, as_of, rule)
@@ -129,24 +150,19 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
 
     def process(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumns({"bucket": store_bucket(buckets), "month": service_month()})
-        (D.lay_out(keyed.withColumn("batch_id", F.lit(batch_id)), ["bucket", "month"], ["ClaimID"])
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "month", "batch_id")
-         .parquet(store))
-        (keyed.select("ClaimID", "bucket", "month").distinct()
-         .withColumn("cbucket", F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int"))
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("cbucket", "batch_id")
-         .parquet(index))
-        touched = {tuple(r) for r in keyed.select("bucket", "month").distinct().collect()}
+        line_store.add(keyed, batch_id)
+        where = keyed.select("ClaimID", "bucket", "month").distinct().withColumn(
+            "cbucket", F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int")).checkpoint(eager=True)
+        places.add(where, batch_id)
+        touched = {tuple(r) for r in where.select("bucket", "month").distinct().collect()}
         if not touched:
             return
-        claims = affected_claims(read_places(touched), batch).checkpoint(eager=True)
+        claims = affected_claims(read_places(touched, batch_id), batch).checkpoint(eager=True)
         claim_buckets = [r[0] for r in claims.select(
             F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int")).distinct().collect()]
-        homes = (spark.read.parquet(index).where(F.col("cbucket").isin(claim_buckets))
+        homes = (places.rows(batch_id).where(F.col("cbucket").isin(claim_buckets))
                  .join(claims, "ClaimID", "left_semi").select("bucket", "month").distinct().collect())
-        lines = read_places(touched | {tuple(r) for r in homes})
+        lines = read_places(touched | {tuple(r) for r in homes}, batch_id)
         needed = lines_needed(lines, claims).checkpoint(eager=True)
         as_claims = claims.withColumnRenamed("ClaimID", "CLAIM")
         fresh = (find_overpayments(needed, prior, excluded, as_of, rule)
