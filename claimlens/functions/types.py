@@ -62,7 +62,3 @@ def flat_schema(columns: dict) -> T.StructType:
     """StructType of a flat ``{column: TYPE}`` schema; key order is column order."""
     return T.StructType([T.StructField(name, SCALAR_TYPES[str(kind).upper()], True)
                          for name, kind in columns.items()])
-
-
-def required_columns(fields: list[dict]) -> list[str]:
-    return [f["name"] for f in fields if str(f.get("mode", "")).upper() == "REQUIRED"]
