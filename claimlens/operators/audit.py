@@ -26,6 +26,7 @@ Scale notes
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,15 +115,20 @@ def _as_date(as_of) -> Column:
     return F.lit(as_of)
 
 
-def paid_line_filter(rule: AuditRule = DEFAULT_RULE) -> Column:
-    """Tests shared by subjects and counterparts: paid, no COB, institutional,
-    above the line floor and of an auditable bill type.  A NULL fails."""
+def paid_line_tests(rule: AuditRule = DEFAULT_RULE) -> dict[str, Column]:
+    """What each column of a paid line must be, for subjects and counterparts alike: paid, no COB,
+    above the line floor, institutional and of an auditable bill type.  A NULL fails."""
     c = F.col
-    cond = ((c("Claim_Sub") == "PAID") & (c("LineStatus") == "PAID") & (c("LineCOB") == 0)
-            & (c("LinePaid") > F.lit(rule.min_line_paid)) & (c("ClaimType") == "I"))
+    bill_type = ~c("BillType").isin(*rule.denied_bill_types)
     for prefix in rule.denied_bill_type_prefixes:
-        cond = cond & ~c("BillType").startswith(prefix)
-    return cond & ~c("BillType").isin(*rule.denied_bill_types)
+        bill_type = bill_type & ~c("BillType").startswith(prefix)
+    return {"Claim_Sub": c("Claim_Sub") == "PAID", "LineStatus": c("LineStatus") == "PAID", "LineCOB": c("LineCOB") == 0,
+            "LinePaid": c("LinePaid") > F.lit(rule.min_line_paid), "ClaimType": c("ClaimType") == "I", "BillType": bill_type}
+
+
+def paid_line_filter(rule: AuditRule = DEFAULT_RULE) -> Column:
+    """All of :func:`paid_line_tests`."""
+    return reduce(Column.__and__, paid_line_tests(rule).values())
 
 
 def recent_paid_filter(as_of, rule: AuditRule = DEFAULT_RULE) -> Column:

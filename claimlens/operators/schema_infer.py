@@ -41,7 +41,7 @@ def _spark_type(spark: SparkSession, text: str) -> T.DataType:
     return _parse_datatype_string(re.sub(r"\bOBJECT<", "STRUCT<", text))
 
 
-def _merge(a: T.DataType, b: T.DataType) -> T.DataType:
+def merge_types(a: T.DataType, b: T.DataType) -> T.DataType:
     """Merge two inferred types the way values of one field combine."""
     if isinstance(a, T.NullType):
         return b
@@ -53,14 +53,14 @@ def _merge(a: T.DataType, b: T.DataType) -> T.DataType:
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
         fields = {f.name: f.dataType for f in a.fields}
         for f in b.fields:
-            fields[f.name] = _merge(fields[f.name], f.dataType) if f.name in fields else f.dataType
+            fields[f.name] = merge_types(fields[f.name], f.dataType) if f.name in fields else f.dataType
         return T.StructType([T.StructField(n, t) for n, t in fields.items()])
     if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
-        return T.ArrayType(_merge(a.elementType, b.elementType))
+        return T.ArrayType(merge_types(a.elementType, b.elementType))
     return T.VariantType()
 
 
-def _scalar_name(dtype: T.DataType) -> str:
+def scalar_name(dtype: T.DataType) -> str:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return "INTEGER"
     if isinstance(dtype, T.DecimalType):
@@ -72,10 +72,18 @@ def _scalar_name(dtype: T.DataType) -> str:
     return "STRING"
 
 
-def _is_digit_keyed(dtype: T.DataType) -> bool:
+def is_digit_keyed(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.StructType) and all(_DIGITS.match(f.name) for f in dtype.fields)
 
 
+def entry_value_type(dtype: T.StructType) -> T.DataType:
+    """What the values of a digit-keyed object have in common."""
+    value: T.DataType = T.NullType()
+    for f in dtype.fields:
+        value = merge_types(value, f.dataType)
+    return value
+
+
 def _walk(path: str, dtype: T.DataType, repeated: bool, out: dict) -> None:
     mode = "REPEATED" if repeated else "NULLABLE"
     if isinstance(dtype, T.ArrayType):
@@ -85,27 +93,30 @@ def _walk(path: str, dtype: T.DataType, repeated: bool, out: dict) -> None:
         else:
             _walk(path, element, True, out)
         return
-    if _is_digit_keyed(dtype):
-        value: T.DataType = T.NullType()
-        for f in dtype.fields:
-            value = _merge(value, f.dataType)
+    if is_digit_keyed(dtype):
         out[path] = ("RECORD", "REPEATED")
         out[f"{path}.key"] = ("STRING", "NULLABLE")
-        _walk(f"{path}.value", value, False, out)
+        _walk(f"{path}.value", entry_value_type(dtype), False, out)
         return
     if isinstance(dtype, T.StructType):
         out[path] = ("RECORD", mode)
         for f in dtype.fields:
             _walk(f"{path}.{f.name}", f.dataType, False, out)
         return
-    out[path] = (_scalar_name(dtype), mode)
+    out[path] = (scalar_name(dtype), mode)
+
+
+def merged_fields(docs: DataFrame, body: str = "body") -> dict[str, T.DataType]:
+    """Each top-level field of the JSON documents in ``body`` with the type that all its values have in common."""
+    return {row["field"]: _spark_type(docs.sparkSession, row["schema"])
+            for row in merged_field_types(docs, body).orderBy("field").collect()}
 
 
 def infer_fields(docs: DataFrame, body: str = "body") -> DataFrame:
     """``(path, type, mode)`` of every field of the JSON documents in ``body``."""
     spark = docs.sparkSession
     out: dict = {}
-    for row in merged_field_types(docs, body).collect():
-        _walk(row["field"], _spark_type(spark, row["schema"]), False, out)
+    for field, dtype in merged_fields(docs, body).items():
+        _walk(field, dtype, False, out)
     rows = [(p, t, m) for p, (t, m) in sorted(out.items())]
     return spark.createDataFrame(rows, "path string, type string, mode string")

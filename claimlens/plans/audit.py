@@ -39,8 +39,13 @@ def rendered_findings(lines: DataFrame, prior: DataFrame, excluded: DataFrame, a
                       rule: AuditRule = DEFAULT_RULE, mirrors: str = "greater",
                       recent_lines: DataFrame | None = None) -> DataFrame:
     """All explained findings, before keeping one per claim."""
-    pairs = A.pick_counterpart(audit_pairs(lines, as_of, rule, mirrors, recent_lines))
-    pairs = A.suppress_prior(pairs, prior, rule)
+    return findings_of_pairs(audit_pairs(lines, as_of, rule, mirrors, recent_lines), lines, prior, excluded, as_of, rule)
+
+
+def findings_of_pairs(pairs: DataFrame, lines: DataFrame, prior: DataFrame, excluded: DataFrame, as_of,
+                      rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """All explained findings that resolved pairs lead to."""
+    pairs = A.suppress_prior(A.pick_counterpart(pairs), prior, rule)
     totals = A.overpayment_totals(pairs, rule)
     return A.render_comments(A.attach_program(totals, lines, excluded), as_of, rule)
 

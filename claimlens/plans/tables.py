@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import records
 from claimlens.functions.columns import month_start
-from claimlens.operators.schema_infer import infer_fields
+from claimlens.operators.json_records import record_values, typed_records
+from claimlens.operators.schema_infer import infer_fields, merged_fields
 from claimlens.session import new_database
 from claimlens.sources import declared as D
 from claimlens.sources.specs import load_spec, partition_of, validate_specs
@@ -251,3 +252,11 @@ def json_normalize_lists(spark: SparkSession, folder: str) -> DataFrame:
 def claim_json_to_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Claim documents flattened to claim-line rows."""
     return records.claim_lines_of(read_table(spark, folder, "claim_json"))
+
+
+def json_land_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim documents landed in a typed table by the fields found in them, read back value by value."""
+    docs, name = read_table(spark, folder, "claim_json"), f"{new_database(spark, 'landed')}.documents"
+    fields = merged_fields(docs)
+    D.replace_table(spark, typed_records(docs, fields, keep=["record_id"]), name)
+    return record_values(spark.table(name), fields, ["record_id"])
