@@ -3,8 +3,9 @@
 Two zstandard dictionaries are built, one from texts labelled good and one from
 texts labelled bad.  A text is compressed with both, in blocks so that a long text
 keeps depending on the dictionaries, and the difference of the two sizes over
-their sum is turned into a probability by a logistic curve fitted on labelled
-texts that no dictionary holds.  NULL and empty texts have a difference of 0.
+their sum is turned into a score from 0 to 1 by a logistic curve fitted on labelled
+texts that no dictionary holds.  Both labels weigh the same there, so a score above
+0.5 says that a text is more like the good ones, however rare these are.  NULL and empty texts have a difference of 0.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.arrays import bounded
@@ -68,17 +69,29 @@ def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(found[0] / scale), float(found[1])
 
 
+def sample_of_text(text: str, chars: int) -> Column:
+    """The text, or if it is longer than ``chars``, blocks from all its parts, at places that its hash decides."""
+    blocks = max(1, chars // BLOCK)
+    size = min(chars, BLOCK)
+    part = F.floor(F.length(text) / blocks)
+
+    def block(k: Column) -> Column:
+        return F.substr(text, (k * part + F.pmod(F.xxhash64(text, k), part - size + 1) + 1).cast("int"), F.lit(size))
+
+    return F.when(F.length(text) <= chars, F.col(text)).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), block), ""))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 1000,
                 dictionary_bytes: int = 65_536, sample_chars: int = 8_192) -> CompressionScore:
     """Learn from the texts of about ``per_label`` ids of each label in ``labels``, each shown by
-    at most ``sample_chars`` characters.  Three in four build the dictionaries, the rest the curve.
+    at most ``sample_chars`` characters from all its parts.  Three in four build the dictionaries, the rest the curve.
 
     The ids are chosen first and sent to the texts, so no text is moved but those learned from.
     """
     chosen = sample_by_label(labels.select("doc_id", label), label, "doc_id", per_label).distinct()
-    sample = (docs.where(F.length("text") > 0)
-              .select("doc_id", F.substring("text", 1, sample_chars).alias("text"))
-              .join(F.broadcast(chosen), "doc_id"))
+    sample = (docs.where(F.length("text") > 0).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .withColumn("text", sample_of_text("text", sample_chars)))
     rows = [(r["text"], int(r[label])) for r in sample.orderBy(F.xxhash64("doc_id"), "text").collect()]
     held = rows[::4]
     contents = []
@@ -98,7 +111,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_
 
 
 def score_quality(docs: DataFrame, model: CompressionScore) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good; a column of that name
+    """``docs`` with ``score``, from 0 for texts like the bad examples to 1 for those like the good; a column of that name
     is replaced."""
     docs = docs.drop("score")
 

@@ -13,6 +13,8 @@ vectors are compared once and counted as often as they occur.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,11 +23,21 @@ from pyspark.sql import functions as F
 from claimlens.operators.graph import connected_components
 from claimlens.session import new_work_dir
 
-TABLES, BITS = 16, 16
 #: vectors in a block, and rows handed to one call
 BLOCK, CALL_ROWS = 1000, 20_000
 
 
+def hash_sizes(vectors: int, similarity: float, missed: float) -> tuple[int, int]:
+    """Tables, and bits of a bucket's number, for so many vectors.
+
+    Bits grow with the logarithm of their number, so the buckets of unlike vectors don't fill up.  There are as many
+    tables as it takes for all but the share ``missed`` of the pairs right at the similarity to meet in one.
+    """
+    bits = min(max(16, math.ceil(math.log2(max(vectors, 1)))), 60)
+    meet = min((1 - math.acos(similarity) / math.pi) ** bits, 1 - missed / 2)
+    return math.ceil(math.log(missed) / math.log1p(-meet)), bits
+
+
 def sign_codes(vectors: np.ndarray, tables: int, bits: int) -> np.ndarray:
     """Each vector's bucket in every table."""
     planes = np.random.default_rng(vectors.shape[1]).normal(size=(vectors.shape[1], tables * bits))
@@ -90,9 +102,10 @@ def _links(similarity: float, tables: int, bits: int):
     return compare
 
 
-def vector_links(vectors: DataFrame, similarity: float = 0.98, tables: int = TABLES, bits: int = BITS) -> DataFrame:
+def vector_links(vectors: DataFrame, similarity: float = 0.98, missed: float = 0.001) -> DataFrame:
     """Per vector: vec_id, n_links (other vectors linked directly) and component_id, the
-    smallest vec_id reachable over links."""
+    smallest vec_id reachable over links.  Of the pairs right at ``similarity`` about the
+    share ``missed`` isn't found, of closer ones fewer."""
     spark = vectors.sparkSession
     folder = new_work_dir(spark, "vectors")
 
@@ -108,6 +121,7 @@ def vector_links(vectors: DataFrame, similarity: float = 0.98, tables: int = TAB
     groups = stored(keyed.where("sound").groupBy("key", "check").agg(
         F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")).withColumn("size", F.size("embedding")), "groups")
+    tables, bits = hash_sizes(groups.count(), similarity, missed)
 
     label = groups.schema["label"].dataType.simpleString()
     rep = groups.schema["rep"].dataType.simpleString()
