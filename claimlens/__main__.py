@@ -22,8 +22,8 @@ import inspect
 import sys
 
 # Modules whose (spark, folder) functions are the stored queries.
-QUERY_MODULES = ("audit", "analytics", "bundle", "findings", "followup", "routines", "sql_forms", "streams",
-                 "tables")
+QUERY_MODULES = ("audit", "analytics", "bundle", "claim_status", "deploy", "findings", "followup", "routines",
+                 "sql_forms", "streams", "tables")
 
 
 def stored_queries() -> dict:
