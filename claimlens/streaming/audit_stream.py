@@ -9,10 +9,10 @@ revenue code that a pair must share).  So each batch:
 2. finds the *affected claims*: claims with a line in a group the batch
    touched, plus the batch's own claims (their programmes may change), reading
    only the buckets and months the batch touched;
-3. re-runs the audit over just the lines those claims need (every line of the
-   groups they take part in, and all their own lines, read from the buckets and
-   months that hold them), which is enough to decide their pairs, mirrors, greatest
-   counterpart, totals and programmes;
+3. re-runs the audit over just the lines those claims need, read from the buckets
+   and months that hold them: the paid lines of the groups they take part in decide
+   their pairs, mirrors, greatest counterpart and totals, and all their own lines
+   decide their programmes;
 4. rewrites only the findings buckets (a hash of the claim) that hold
    affected claims: their rows are replaced, every other claim's row is kept.
 
@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.operators.audit import FINDING_COLUMNS
-from claimlens.plans.audit import find_overpayments
+from claimlens.operators.audit import FINDING_COLUMNS, one_per_claim, paid_line_filter
+from claimlens.plans.audit import audit_pairs, find_overpayments, findings_of_pairs
 from claimlens.rules import DEFAULT_RULE, AuditRule
 from claimlens.streaming.batch_store import BatchStore
 from claimlens.streaming.common import drain
@@ -44,18 +44,20 @@ AUDITED_COLUMNS = (
     "LineCOB", "LinePaid", "Revenue_Code", "HCPC_CODE", "MODIFIER_CD", "MODIFIER_CD2", "MODIFIER_CD3", "MODIFIER_CD4")
 
 
-def affected_claims(lines: DataFrame, batch: DataFrame) -> DataFrame:
-    """Claims whose findings a batch of new lines can change."""
-    touched = batch.select(*MATCH_GROUP).distinct()
-    return (lines.join(touched, list(MATCH_GROUP), "left_semi").select("ClaimID")
+def affected_claims(lines: DataFrame, batch: DataFrame, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """Claims whose findings a batch of new lines can change.  Only paid lines make pairs; any
+    other line can change no more than its own claim's programmes."""
+    paid = paid_line_filter(rule)
+    touched = batch.where(paid).select(*MATCH_GROUP).distinct()
+    return (lines.where(paid).join(touched, list(MATCH_GROUP), "left_semi").select("ClaimID")
             .unionByName(batch.select("ClaimID")).distinct())
 
 
-def lines_needed(lines: DataFrame, claims: DataFrame) -> DataFrame:
-    """All lines of the match groups the claims take part in, and all the claims' lines."""
-    groups = lines.join(claims, "ClaimID", "left_semi").select(*MATCH_GROUP).distinct()
-    return (lines.join(groups, list(MATCH_GROUP), "left_semi")
-            .unionByName(lines.join(claims, "ClaimID", "left_semi")))
+def pairing_lines(lines: DataFrame, claims: DataFrame, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """The paid lines of all match groups that the claims take part in, each once."""
+    paid = lines.where(paid_line_filter(rule))
+    groups = paid.join(claims, "ClaimID", "left_semi").select(*MATCH_GROUP).distinct()
+    return paid.join(groups, list(MATCH_GROUP), "left_semi")
 
 
 def store_bucket(buckets: int) -> Column:
@@ -157,15 +159,16 @@ def audit_stream(spark: SparkSession, stream: DataFrame, prior: DataFrame, exclu
         touched = {tuple(r) for r in where.select("bucket", "month").distinct().collect()}
         if not touched:
             return
-        claims = affected_claims(read_places(touched, batch_id), batch).checkpoint(eager=True)
+        claims = affected_claims(read_places(touched, batch_id), batch, rule).checkpoint(eager=True)
         claim_buckets = [r[0] for r in claims.select(
             F.pmod(F.xxhash64("ClaimID"), F.lit(buckets)).cast("int")).distinct().collect()]
         homes = (places.rows(batch_id).where(F.col("cbucket").isin(claim_buckets))
                  .join(claims, "ClaimID", "left_semi").select("bucket", "month").distinct().collect())
         lines = read_places(touched | {tuple(r) for r in homes}, batch_id)
-        needed = lines_needed(lines, claims).checkpoint(eager=True)
+        pairs = audit_pairs(pairing_lines(lines, claims, rule).checkpoint(eager=True), as_of, rule)
+        own = lines.select("ClaimID", "ProgramName").join(claims, "ClaimID", "left_semi")
         as_claims = claims.withColumnRenamed("ClaimID", "CLAIM")
-        fresh = (find_overpayments(needed, prior, excluded, as_of, rule)
+        fresh = (one_per_claim(findings_of_pairs(pairs, own, prior, excluded, as_of, rule))
                  .join(as_claims, "CLAIM", "left_semi").select(*FINDING_COLUMNS)
                  .withColumn("fbucket", finding_bucket(finding_buckets)))
         changed = [r[0] for r in as_claims.select(finding_bucket(finding_buckets)).distinct()
