@@ -2,19 +2,23 @@
 
 Runs can be reported very late (a run that started over a year before rows
 that arrived earlier), so no row is ever dropped for lateness.  Each batch is
-appended to a store of received rows partitioned by start day; then only the
-days the batch touched are recomputed from the store (distinct rows, distinct
-run ids, non-negative durations) and replace those days in the result table.
+added to a store of received rows by start month, whose older batches are
+merged (``batch_store``); then only the months the batch touched are recomputed
+from the store (distinct rows, distinct run ids, non-negative durations) and
+replace those months in the result table.  Months, not days, keep the number of
+folders small: a batch with late rows touches hundreds of days.
 State is the store itself, so it needs no watermark and no in-memory state,
 and a replayed batch overwrites its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.functions.columns import utc_day
+from claimlens.streaming.batch_store import BatchStore
 from claimlens.streaming.common import drain
 
 RUN_COLUMNS = ("Uuid", "ID", "StartTimeUTC", "EndTimeUTC", "Source")
@@ -31,21 +35,28 @@ def daily_runs(rows: DataFrame) -> DataFrame:
                  .cast("double").alias("seconds")))
 
 
+def month_number(day: Column) -> Column:
+    """The month of a day as yyyymm."""
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
 def run_log_daily_stream(spark: SparkSession, stream: DataFrame, store: str, result: str,
                          checkpoint: str) -> None:
-    """Keep ``result`` (day-partitioned Parquet) equal to :func:`daily_runs` over
+    """Keep ``result`` (month-partitioned Parquet) equal to :func:`daily_runs` over
     everything received so far, batch by batch."""
+    stream = stream.select(*RUN_COLUMNS)
+    schema = T.StructType([*stream.schema.fields, T.StructField("month", T.IntegerType())])
+    received = BatchStore(spark, store, schema, "month", ["StartTimeUTC"])
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RUN_COLUMNS).withColumn("day", utc_day("StartTimeUTC"))
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id")
-         .parquet(store))
-        days = [r[0] for r in rows.select("day").distinct().collect()]
-        if not days:
+        rows = batch.withColumn("month", month_number(utc_day("StartTimeUTC")))
+        received.add(rows, batch_id)
+        months = [r[0] for r in rows.select("month").distinct().collect()]
+        if not months:
             return
-        received = spark.read.parquet(store).where(F.col("day").isin(days))
-        (daily_runs(received).withColumn("day_part", F.col("day")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day_part").parquet(result))
+        days = daily_runs(received.rows(batch_id).where(F.col("month").isin(months)))
+        (days.withColumn("month", month_number(F.col("day"))).repartition("month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(result))
 
     drain(stream, process, checkpoint, None)
 
