@@ -149,8 +149,9 @@ def subject_lines(eligible: DataFrame, rule: AuditRule = DEFAULT_RULE) -> DataFr
     return eligible.where(not_equal_to_any(rule.excluded_modifier, *MODIFIER_COLUMNS))
 
 
-def audit_subjects(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
-    """Subject lines reduced to the 16 columns the match and the findings use.
+def audit_subjects(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE, also: tuple[str, ...] = ()) -> DataFrame:
+    """Subject lines reduced to the 16 columns the match and the findings use, and
+    the eligible-line columns in ``also``.
 
     Equivalent to :func:`subject_lines` over :func:`eligible_lines` for pairing.
     Repeated lines are not removed here: the pairs are made distinct right
@@ -163,17 +164,18 @@ def audit_subjects(lines: DataFrame, as_of, rule: AuditRule = DEFAULT_RULE) -> D
     src = dict((name, src) for name, src in ELIGIBLE_PROJECTION)
     return (lines.where(paid_line_filter(rule) & recent_paid_filter(as_of, rule)
                         & not_equal_to_any(rule.excluded_modifier, *MODIFIER_COLUMNS))
-            .select(*[F.col(src[k]).alias(k) for k in keep]))
+            .select(*[F.col(src[k]).alias(k) for k in [*keep, *also]]))
 
 
-def counterpart_lines(lines: DataFrame, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+def counterpart_lines(lines: DataFrame, rule: AuditRule = DEFAULT_RULE, also: tuple[str, ...] = ()) -> DataFrame:
     """Paid lines (no date test) whose discharge status allows them as counterparts,
-    projected to what the match needs (repeats are dropped after the join)."""
+    projected to what the match needs and the columns in ``also`` (repeats are dropped
+    after the join)."""
     keep = [src for _, src in MATCH_KEYS] + ["HCPC_CODE", "ClaimID", "DischargeStatus",
                                              "BillType", "ParNonPar"]
     return (lines.where(paid_line_filter(rule)
                         & F.col("DischargeStatus").isin(*rule.counterpart_discharge_statuses))
-            .select(*keep))
+            .select(*keep, *also))
 
 
 def _bill_type_pairs(rule: AuditRule) -> Column:
@@ -198,12 +200,14 @@ def _pair_row(bucket: Column) -> list[Column]:
 
 
 def overlap_pairs(subjects: DataFrame, counterparts: DataFrame,
-                  rule: AuditRule = DEFAULT_RULE, scenario: Scenario | None = None) -> DataFrame:
+                  rule: AuditRule = DEFAULT_RULE, scenario: Scenario | None = None,
+                  also: tuple[Column, ...] = ()) -> DataFrame:
     """Pair each subject line with counterpart lines for the same service.
 
     ``subjects`` has the eligible-line columns; ``counterparts`` the claim-line
     columns of :func:`counterpart_lines`.  The result is the distinct pair rows
-    (``PAIR_COLUMNS``) labelled with the scenario's bucket.
+    (``PAIR_COLUMNS``) labelled with the scenario's bucket, followed by the columns
+    ``also`` of the subject ``s`` or the counterpart ``r``.
     """
     scenario = scenario or rule.scenarios[0]
     s, r = subjects.alias("s"), counterparts.alias("r")
@@ -213,7 +217,7 @@ def overlap_pairs(subjects: DataFrame, counterparts: DataFrame,
     cond = cond & _hcpc_test(scenario)
     cond = cond & (F.col("s.DischargeStatus") != F.col("r.DischargeStatus")) & _bill_type_pairs(rule)
     return (s.join(r, cond, "inner")
-            .select(*_pair_row(F.lit(scenario.bucket))).distinct())
+            .select(*_pair_row(F.lit(scenario.bucket)), *also).distinct())
 
 
 def _hcpc_test(scenario: Scenario) -> Column:
@@ -225,7 +229,7 @@ def _hcpc_test(scenario: Scenario) -> Column:
 
 
 def scenario_pairs(subjects: DataFrame, counterparts: DataFrame,
-                   rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+                   rule: AuditRule = DEFAULT_RULE, also: tuple[Column, ...] = ()) -> DataFrame:
     """Pairs of every scenario of the rule from a single join.
 
     With one scenario this is :func:`overlap_pairs`.  With several, subjects
@@ -235,7 +239,7 @@ def scenario_pairs(subjects: DataFrame, counterparts: DataFrame,
     the rule has.  Rows are distinct within each bucket.
     """
     if len(rule.scenarios) == 1:
-        return overlap_pairs(subjects, counterparts, rule, rule.scenarios[0])
+        return overlap_pairs(subjects, counterparts, rule, rule.scenarios[0], also)
     s, r = subjects.alias("s"), counterparts.alias("r")
     cond = F.lit(True)
     for s_col, r_col in MATCH_KEYS:
@@ -244,7 +248,7 @@ def scenario_pairs(subjects: DataFrame, counterparts: DataFrame,
     buckets = F.filter(F.array(*[F.when(_hcpc_test(sc), F.lit(sc.bucket))
                                  for sc in rule.scenarios]), lambda b: b.isNotNull())
     return (s.join(r, cond, "inner")
-            .select(*_pair_row(F.explode(buckets))).distinct())
+            .select(*_pair_row(F.explode(buckets)), *also).distinct())
 
 
 def resolve_mirrors(pairs: DataFrame, mirrors: str = "greater") -> DataFrame:

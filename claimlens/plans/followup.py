@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.columns import utc_day
 from claimlens.functions.types import flat_schema
+from claimlens.operators import audit as A
 from claimlens.operators.audit import FINDING_COLUMNS
-from claimlens.plans.audit import AS_OF, audit_overpayment_totals, audit_overpayments, find_overpayments
+from claimlens.plans.audit import AS_OF, audit_overpayment_totals, audit_overpayments, findings_of_pairs
 from claimlens.plans.bundle import csv_specs
 from claimlens.plans.findings import publish_run
-from claimlens.rules import DEFAULT_RULE
-from claimlens.session import checkpoint_root, new_database
+from claimlens.rules import DEFAULT_RULE, AuditRule
+from claimlens.session import checkpoint_root, new_database, new_work_dir
 from claimlens.sources import declared as D
 from claimlens.sources.delimited import CsvFormat, accepted_rows, file_verdicts, parse_lines, report_rejected
 from claimlens.sources.tables import read_table
@@ -98,6 +99,20 @@ def adjustment_recoveries(spark: SparkSession, folder: str) -> DataFrame:
                             received_adjustments(read_table(spark, folder, "recovery_extracts"), spec))
 
 
+def dated_pairs(lines: DataFrame, first: _dt.date, last: _dt.date, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """Pairs of every run from ``first`` to ``last``, mirrors unresolved, with the days on which the
+    subject (PaidDate) and the counterpart (refPaidDate) were paid."""
+    known = lines.where(F.col("PaidDate") <= last)
+    return A.scenario_pairs(A.audit_subjects(known, first, rule, ("PAID_DATE",)), A.counterpart_lines(known, rule, ("PaidDate",)),
+                            rule, (F.col("s.PAID_DATE").alias("PaidDate"), F.col("r.PaidDate").alias("refPaidDate")))
+
+
+def pairs_known(dated: DataFrame, as_of: _dt.date, rule: AuditRule = DEFAULT_RULE) -> DataFrame:
+    """The pairs that a run of that day finds among the lines paid by then."""
+    return (dated.where((F.col("PaidDate") <= as_of) & A.recent_paid_filter(as_of, rule) & (F.col("refPaidDate") <= as_of))
+            .select(*A.PAIR_COLUMNS).distinct())
+
+
 def backfill_runs(spark: SparkSession, lines: DataFrame, prior: DataFrame, excluded: DataFrame,
                   run_dates: list[_dt.date], table: str) -> DataFrame:
     """Audit runs of past dates, in order, kept in ``table`` by run date.
@@ -105,18 +120,28 @@ def backfill_runs(spark: SparkSession, lines: DataFrame, prior: DataFrame, exclu
     A run sees only rows dated up to its own date, and what earlier runs reported counts
     as reported.  Each run is stored before the next one starts.  After a stop, the same
     call goes on with the last stored run, which it replaces.
+
+    Lines are matched once for all runs; a run picks the pairs and programmes known by
+    its date, so what it costs depends on the pairs, which are far fewer than the lines.
     """
     checkpoint_root(spark)
     last = spark.table(table).agg(F.max("IDDATE")).first()[0] if D.table_exists(spark, table) else None
-    for as_of in sorted(run_dates):
-        if last and as_of < last:
-            continue
+    due = [day for day in sorted(run_dates) if not last or day >= last]
+    if due:
+        work = new_work_dir(spark, "backfill-pairs")
+        dated_pairs(lines, due[0], due[-1]).write.parquet(f"{work}/pairs")
+        dated = spark.read.parquet(f"{work}/pairs")
+        (lines.join(dated.select("ClaimID").distinct(), "ClaimID", "left_semi").groupBy("ClaimID", "ProgramName")
+         .agg(F.min("PaidDate").alias("PaidDate")).write.parquet(f"{work}/programs"))
+        programs = spark.read.parquet(f"{work}/programs")
+    for as_of in due:
         known = prior.where(F.col("IDDATE") <= as_of).select("ClaimID", "AlgorithmID")
         if D.table_exists(spark, table):
             known = known.unionByName(spark.table(table).where(F.col("IDDATE") < as_of).select(
                 F.col("CLAIM").alias("ClaimID"), F.lit(int(DEFAULT_RULE.rule_id)).cast("bigint").alias("AlgorithmID")))
-        found = find_overpayments(lines.where(F.col("PaidDate") <= as_of), known,
-                                  excluded.where(F.col("ListedDate") <= as_of), as_of)
+        found = A.one_per_claim(findings_of_pairs(
+            A.resolve_mirrors(pairs_known(dated, as_of)), programs.where(F.col("PaidDate") <= as_of), known,
+            excluded.where(F.col("ListedDate") <= as_of), as_of))
         # the run reads the table that it is written to
         publish_run(spark, found.checkpoint(eager=True), table, as_of)
     return spark.table(table).select(*FINDING_COLUMNS)

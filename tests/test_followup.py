@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimlens.plans import followup
 from claimlens.plans.analytics import inpatient_stays, member_inpatient_stays
-from claimlens.plans.audit import audit_overpayments
+from claimlens.operators import audit as A_
+from claimlens.plans.audit import audit_overpayments, find_overpayments
 from claimlens.session import new_database
 from test_audit_cases import LINE_SCHEMA, A, B
 
@@ -69,6 +70,26 @@ def test_backfill_reports_a_claim_once_and_goes_on_after_a_stop(spark):
         assert sorted((r["CLAIM"], r["IDDATE"]) for r in rows) == [("B", dates[1]), ("a3", dates[1]), ("a3", dates[2])]
 
 
+def test_backfill_matches_lines_once_and_equals_single_runs(spark, monkeypatch):
+    days = [dt.date(2024, month, 28) for month in (5, 6, 7)]
+    lines = spark.createDataFrame(
+        [A(PaidDate=days[0]), B(PaidDate=days[1]), A(ClaimID="C", PaidDate=days[2]), B(ClaimID="D", PaidDate=None),
+         A(ClaimID="C", PaidDate=days[1], Line_Seq=2, ProgramName="PP"), B(ClaimID="E", MemberID="M2", PaidDate=days[0]),
+         A(ClaimID="F", MemberID="M2", PaidDate=days[0] - dt.timedelta(2000))], LINE_SCHEMA)
+    prior = spark.createDataFrame([("x", 1490, days[0])], "ClaimID string, AlgorithmID bigint, IDDATE date")
+    excluded = spark.createDataFrame([], "ClaimID string, ListedDate date")
+    want, known = [], prior.drop("IDDATE")
+    for day in days:
+        found = find_overpayments(lines.where(F.col("PaidDate") <= day), known, excluded, day).collect()
+        want += found
+        known = known.union(spark.createDataFrame([(r["CLAIM"], 1490) for r in found], known.schema))
+    calls, match = [], A_.scenario_pairs
+    monkeypatch.setattr(A_, "scenario_pairs", lambda *args: calls.append(1) or match(*args))
+    got = followup.backfill_runs(spark, lines, prior, excluded, days, f"{new_database(spark, 'backfill_once')}.findings").collect()
+    assert sorted(got) == sorted(want) and len(want) > 1 and len({r["IDDATE"] for r in want}) > 1
+    assert len(calls) == 1
+
+
 def test_stays_match_day_by_day_merging(spark, folder):
     rows = spark.read.parquet(f"{folder}/claim_lines.parquet").distinct().where(
         "Claim_Sub = 'PAID' AND BillType IN ('0111', '0117') AND MemberID IS NOT NULL AND AdmitDate <= DischargeDate").collect()
